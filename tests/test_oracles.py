@@ -5,12 +5,13 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows, duck
-from tidemark.plans import accounts
+from tidemark.plans import accounts, devices, ledgers
 
 CASES = {
-    name[: -len("_SQL")].lower(): (getattr(accounts, name[: -len("_SQL")].lower()), getattr(accounts, name))
-    for name in dir(accounts)
-    if name.endswith("_SQL") and not name.startswith("_") and hasattr(accounts, name[: -len("_SQL")].lower())
+    name[: -len("_SQL")].lower(): (getattr(mod, name[: -len("_SQL")].lower()), getattr(mod, name))
+    for mod in (accounts, devices, ledgers)
+    for name in dir(mod)
+    if name.endswith("_SQL") and not name.startswith("_") and hasattr(mod, name[: -len("_SQL")].lower())
 }
 
 

@@ -22,3 +22,10 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``; nothing else ever writes there."""
     return f"{shared_root(spark)}/tidemark/{job}-{uuid.uuid4().hex[:16]}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point RDD checkpoints at the shared folder when the context has none yet."""
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(f"{shared_root(spark)}/tidemark/checkpoints")
