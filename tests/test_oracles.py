@@ -5,11 +5,11 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows, duck
-from tidemark.plans import accounts, devices, ledgers, persons
+from tidemark.plans import accounts, devices, ledgers, payments, persons, streams
 
 CASES = {
     name[: -len("_SQL")].lower(): (getattr(mod, name[: -len("_SQL")].lower()), getattr(mod, name))
-    for mod in (accounts, devices, ledgers, persons)
+    for mod in (accounts, devices, ledgers, payments, persons, streams)
     for name in dir(mod)
     if name.endswith("_SQL") and not name.startswith("_") and hasattr(mod, name[: -len("_SQL")].lower())
 }

@@ -34,18 +34,3 @@ def delimited_sum_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """The lines that do not parse, kept aside with their text."""
     parsed = parse_lines(read_table(spark, root, "counter_lines"))
     return parsed.where(~F.col("valid")).select("line_id", "csv_values")
-
-
-def even_and_square(lines: DataFrame) -> DataFrame:
-    """Drop odd readings; emit each even reading (pos 0) and its square (pos 1), keeping ts_ms."""
-    even = lines.where(F.col("reading") % 2 == 0)
-    x = F.col("reading")
-    return even.select("line_id", F.posexplode(F.array(x, x * x)).alias("pos", "value"), "ts_ms").select(
-        "line_id", F.col("pos").cast("int"), F.col("value").cast("bigint"), "ts_ms"
-    )
-
-
-EVEN_AND_SQUARE_STREAM_SQL = """
-SELECT line_id, 0 AS pos, reading AS value, ts_ms FROM counter_lines WHERE reading % 2 = 0
-UNION ALL SELECT line_id, 1, reading * reading, ts_ms FROM counter_lines WHERE reading % 2 = 0
-"""
