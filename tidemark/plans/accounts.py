@@ -579,3 +579,29 @@ def replay_from_commit(spark: SparkSession, root: str) -> DataFrame:
 
 
 REPLAY_FROM_COMMIT_SQL = _VALID_SQL + f"SELECT _seq, _commit, rowkind, account_id, {_COLS} FROM v WHERE _commit >= {REPLAY_FROM}"
+
+
+DWD_COLUMNS = ["account_id", "rowkind", "_commit", "_seq", "holder", "dept", "income", "sum_cnt"]
+
+
+def ods_to_dwd_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Write the raw (ODS) change table, then stream it into the refined (DWD) change table.
+
+    The DWD rows keep change kinds and (_commit, _seq); ``sum_cnt`` is widened to bigint.
+    Reading DWD collapses rows repeated by a retried batch on (account_id, _commit, _seq).
+    """
+    from pyspark.sql import types as T
+
+    from tidemark.schemas import ACCOUNT_CHANGES
+    from tidemark.streaming.tables import read_refined, refine_stream
+
+    out = run_folder(spark, "ods_to_dwd_stream")
+    ingest(spark, read_table(spark, root, "account_changes"), f"{out}/ods", f"{out}/ods_quarantine")
+    ods = spark.readStream.schema(ACCOUNT_CHANGES).parquet(f"{out}/ods")
+    refine_stream(ods, f"{out}/dwd", f"{out}/checkpoint", DWD_COLUMNS, {"sum_cnt": "bigint"})
+    types = {f.name: f.dataType for f in ACCOUNT_CHANGES.fields} | {"sum_cnt": T.LongType()}
+    schema = T.StructType([T.StructField(c, types[c]) for c in DWD_COLUMNS])
+    return read_refined(spark, f"{out}/dwd", schema, ["account_id", "_commit", "_seq"])
+
+
+ODS_TO_DWD_STREAM_SQL = _VALID_SQL + "SELECT account_id, rowkind, _commit, _seq, holder, dept, income, CAST(sum_cnt AS BIGINT) AS sum_cnt FROM v"
