@@ -108,37 +108,46 @@ def _digit_class() -> str:
     return "[" + "".join(f"\\x{{{a:x}}}-\\x{{{b:x}}}" for a, b in parts) + "]"
 
 
-_TOKEN = "^[+-]?" + _digit_class() + "+$"
+_DIGIT_RANGES = _digit_class()[1:-1]
+_BLANKS = r"[\x00-\x20]"
 
 
-def delimited_tokens(text: str | Column) -> Column:
-    """Split at every comma after dropping empty tokens at the end of the list.
+def delimited_body(text: str | Column) -> Column:
+    """The list with empty trailing tokens dropped and every token trimmed.
 
-    A token of blanks is not empty and is kept. A list of commas only gives no tokens.
-    Each kept token is trimmed of leading and trailing characters up to U+0020.
+    Trailing empty tokens are dropped first, so a token of blanks is not empty and
+    stays (as an empty, invalid token). Trimming removes characters up to U+0020
+    around every comma and at both ends, in one pass over the line.
     """
-    body = F.regexp_replace(_col(text), ",+$", "")
-    tokens = F.when(body == "", F.array().cast("array<string>")).otherwise(F.split(body, ",", -1))
-    return F.transform(tokens, lambda t: F.regexp_replace(t, r"^[\x00-\x20]+|[\x00-\x20]+$", ""))
+    body = F.regexp_replace(_strip_trailing(text), _BLANKS + "*," + _BLANKS + "*", ",")
+    return F.regexp_replace(body, "^" + _BLANKS + "+|" + _BLANKS + "+$", "")
 
 
-def token_value(tok: Column) -> Column:
-    """The 32-bit integer a token spells, or null when it is not one.
-
-    Accepts an optional sign and decimal digits of any script, by their digit value.
-    """
-    ascii_digits = F.translate(tok, _DIGITS, _DIGIT_VALUES)
-    value = ascii_digits.try_cast("bigint")
-    return F.when(tok.rlike(_TOKEN) & value.between(INT_MIN, INT_MAX), value)
+def _strip_trailing(text: str | Column) -> Column:
+    return F.regexp_replace(_col(text), ",+$", "")
 
 
 def delimited_sum(text: str | Column) -> tuple[Column, Column]:
     """(total, valid) for a comma-separated integer list.
 
-    ``valid`` is false for null or empty text and for any token that is not a
-    32-bit integer; ``total`` is the bigint sum of the tokens, without wrapping.
+    A token is an optional sign and decimal digits of any script, counted by their
+    digit value, within the 32-bit range. ``valid`` is false for null or empty text
+    and for any invalid token; ``total`` is the bigint sum, without wrapping; a list
+    of commas only sums to 0. The shape is checked with one regex per line and the
+    values are read in one pass over the tokens.
     """
-    values = F.transform(delimited_tokens(text), token_value)
-    valid = _col(text).isNotNull() & (_col(text) != "") & F.forall(values, lambda v: v.isNotNull())
+    no_tokens = _strip_trailing(text) == ""
+    body = delimited_body(text)
+    # Flat checks, no repeated groups: long lines must not recurse in the regex engine.
+    bad_char = body.rlike("[^+\\-," + _DIGIT_RANGES + "]")
+    empty_token = body.rlike("(^|,)(,|$)")
+    misplaced_sign = body.rlike("[^,][+-]") | body.rlike("[+-](,|$)")
+    shape_ok = no_tokens | ~(bad_char | empty_token | misplaced_sign)
+    ascii_body = F.when(body.rlike(r"[^\x00-\x7f]"), F.translate(body, _DIGITS, _DIGIT_VALUES)).otherwise(body)
+    values = F.when(no_tokens, F.array().cast("array<bigint>")).otherwise(
+        F.transform(F.split(ascii_body, ",", -1), lambda t: t.try_cast("bigint"))
+    )
+    in_range = F.forall(values, lambda v: v.between(INT_MIN, INT_MAX))
+    valid = _col(text).isNotNull() & (_col(text) != "") & shape_ok & F.coalesce(in_range, F.lit(False))
     total = F.aggregate(values, F.lit(0).cast("bigint"), lambda acc, v: acc + v)
     return total, valid

@@ -493,7 +493,9 @@ def compact_history(spark: SparkSession, root: str) -> DataFrame:
     spans = history.span_ends(marked, F.coalesce(F.col("keep"), F.lit(False)))
     folded = history.fold_spans(chg, KEY, FEED_COLS, spans)
     out = run_folder(spark, "compact_history")
-    folded.write.mode("overwrite").partitionBy("_commit").parquet(out)
+    # Rebalanced on the span end: one writer per span, and adaptive execution splits
+    # the oldest span, which holds most accounts, over several tasks.
+    folded.hint("rebalance", "_commit").write.mode("overwrite").partitionBy("_commit").parquet(out)
     return spark.read.parquet(out).select(KEY, "_commit", "_seq", "rowkind", *FEED_COLS)
 
 
@@ -510,7 +512,7 @@ def hourly_incremental_export(spark: SparkSession, root: str) -> DataFrame:
     folded = history.fold_spans(chg, KEY, FEED_COLS, spans)
     named = folded.join(tag_df.select(F.col("_commit"), "tag_name"), "_commit")
     out = run_folder(spark, "hourly_incremental_export")
-    named.drop("_commit", "_seq").write.mode("overwrite").partitionBy("tag_name").parquet(out)
+    named.drop("_commit", "_seq").hint("rebalance", "tag_name").write.mode("overwrite").partitionBy("tag_name").parquet(out)
     schema = "account_id bigint, rowkind string, holder string, dept string, city string, income double, salary bigint, sum_cnt int, tag_name string"
     return spark.read.schema(schema).parquet(out).select("tag_name", KEY, "rowkind", *FEED_COLS)
 
