@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly what that SQL returns, on two table sets."""
+"""Every job with a plain-SQL statement of its result returns exactly what DuckDB returns for it, on two table sets."""
 
 from __future__ import annotations
 
@@ -17,7 +17,7 @@ CASES = {
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, which, name):
+def test_matches_result_sql(spark, request, which, name):
     root = request.getfixturevalue(which)
     job, sql = CASES[name]
     assert_same_rows(job(spark, root), duck(root, sql))

@@ -33,7 +33,7 @@ TAG_POSITIONS = (100, 106)
 SNAPSHOTS_MIN, SNAPSHOTS_MAX, SNAPSHOT_AGE_SECONDS = 3, 5, 300
 COMPACTION_EVERY = 3
 
-# Shared by the reference SQL: the distinct valid change rows.
+# Shared by the result SQL: the distinct valid change rows.
 _VALID_SQL = """
 WITH v AS (
   SELECT DISTINCT * FROM account_changes

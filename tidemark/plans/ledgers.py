@@ -1,6 +1,6 @@
 """Jobs over three exports of one ledger: scanning, alignment, differences and browsing.
 
-``ledger_base`` is the reference export; ``ledger_copy`` and ``ledger_legacy`` are
+``ledger_base`` is the base export; ``ledger_copy`` and ``ledger_legacy`` are
 compared against it by ``row_key``.
 """
 
