@@ -137,7 +137,7 @@ def measure(
         "doc_id", "lang", "n_chars", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         _shares([lower, F.col("n_upper"), F.col("n_digits"), F.col("n_points"), other, blanks]).alias("classes"),
         _shares([*hits, F.col("n_words") - found]).alias("commons"),
-    )
+    )
 
 
 def references(measured: DataFrame) -> DataFrame:
@@ -187,4 +187,4 @@ def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & ~F.coalesce(far, F.lit(False))).alias("kept"), "class_distance", "word_distance",
-    )
+    )
