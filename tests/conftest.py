@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 TABLES = [
     "account_changes", "cdc_raw", "visits", "payments", "person_feed",
     "counter_lines", "ledger_base", "ledger_copy", "ledger_legacy",
+    *[f"member_load_{n}" for n in range(1, 6)],
 ]
 
 
@@ -33,11 +34,10 @@ def spark() -> SparkSession:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tidemark-tests-"))
         .getOrCreate()
     )
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tidemark-tests-"))
     yield s
 
 

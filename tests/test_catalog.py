@@ -26,5 +26,6 @@ def test_file_inventory_covers_every_row(spark, odd):
 
 def test_schema_history(spark, odd):
     rows = catalog.schema_history(spark, odd).orderBy("schema_id").collect()
-    assert [r["source"] for r in rows] == ["ledger_legacy", "ledger_base"]
-    assert rows[1]["n_columns"] == rows[0]["n_columns"] + 1
+    # The fourth load only has its columns in another order.
+    assert [r["load"] for r in rows] == [1, 2, 3, 5]
+    assert [r["n_columns"] for r in rows] == [4, 5, 5, 4]

@@ -9,6 +9,7 @@ import pytest
 
 from tests.conftest import rows_of, spark_rows
 from tidemark.plans import devices
+from tidemark.session import run_folder
 
 
 def parse_line(text):
@@ -63,5 +64,11 @@ def test_delimited_sum_lines(spark, request, which):
     cols, got = spark_rows(devices.delimited_sum_lines(spark, root))
     assert cols == ["line_id", "total"]
     assert got == rows_of(want)
-    bad = spark_rows(devices.delimited_sum_quarantine(spark, root))[1]
-    assert sum(bad.values()) + len(want) == len(lines)
+
+
+def test_unparsed_lines_are_kept_aside(spark):
+    # Made-up lines: a last token of only a line break is not empty, so its line has no sum.
+    lines = spark.createDataFrame([(1, "5,,"), (2, "5,\n"), (3, "x")], "line_id long, csv_values string")
+    aside = f"{run_folder(spark, 'test_sum_lines')}/quarantine"
+    assert [tuple(r) for r in devices.sum_lines(lines, aside).collect()] == [(1, 5)]
+    assert sorted(tuple(r) for r in spark.read.parquet(aside).collect()) == [(2, "5,\n"), (3, "x")]

@@ -37,3 +37,9 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     plan = _plan(accounts.live_income_by_dept(spark, sf001))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "note" not in scan.split("ReadSchema:")[1]
+
+
+def test_audit_and_replay_filter_before_copies_are_collapsed(spark, sf001):
+    wanted = {accounts.replay_from_commit: "GreaterThanOrEqual(_commit,4000)", accounts.audit_non_inserts: "Not(EqualTo(rowkind,+I))"}
+    for job, condition in wanted.items():
+        assert condition in _plan(job(spark, sf001))

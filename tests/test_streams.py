@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import os
 
+import pandas as pd
 import pyarrow.parquet as pq
-import pytest
 
 from tests.conftest import assert_same_rows, duck, rows_of, spark_rows
-from tidemark.plans import persons, streams
+from tidemark.operators.changes import valid_changes
+from tidemark.plans import accounts, persons, streams
 from tidemark.plans import payments as payment_jobs
+from tidemark.schemas import ACCOUNT_CHANGES
 from tidemark.session import run_folder
 from tidemark.sources.tables import stream_table
 from tidemark.streaming import jobs
 from tidemark.streaming.runner import drain, read_sink, to_files
+from tidemark.streaming.tables import copy_stream, read_loads
 
 
 def test_remember_last_upper_city(spark, odd):
@@ -26,11 +29,11 @@ def test_remember_last_upper_city(spark, odd):
 def test_remember_last_keeps_latest_upper_record_per_city(spark):
     # Made-up records: two cities, one written in two cases, and one without a city.
     data = [
-        (1, 1, "alanchan", 18, "sh", None, "20261001"),
-        (2, 2, "alan", 19, "bj", None, "20261001"),
-        (3, 3, "bob", 20, "Sh", None, "20261001"),
-        (4, 4, "eve", 21, "sh", None, "20261001"),
-        (5, 5, "kim", 22, None, None, "20261001"),
+        (1, 11, "mira", 44, "Oslo", None, "20261001"),
+        (2, 12, "tomas", 31, "Bergen", None, "20261001"),
+        (3, 13, "ines", 27, "oslo", None, "20261001"),
+        (4, 14, "pavel", 52, "Oslo", None, "20261001"),
+        (5, 15, "noor", 36, None, None, "20261001"),
     ]
     df = spark.createDataFrame(data, jobs.PERSON)
     out = run_folder(spark, "test_remember_last")
@@ -40,7 +43,7 @@ def test_remember_last_keeps_latest_upper_record_per_city(spark):
     result = jobs.remember_last_upper_city(people)
     drain(to_files(result, f"{out}/data", f"{out}/cp"))
     got = read_sink(spark, f"{out}/data", result.schema).orderBy("feed_id").collect()
-    assert [r["city"] for r in got] == ["SH", "BJ", "SH", "SH", None]
+    assert [r["city"] for r in got] == ["OSLO", "BERGEN", "OSLO", "OSLO", None]
 
 
 def test_prefix_values_with_timers(spark, odd):
@@ -63,3 +66,50 @@ def test_running_sum_stream_equals_batch(spark, odd):
     out = run_folder(spark, "test_running_sum_stream")
     drain(to_files(feed, f"{out}/data", f"{out}/cp"))
     assert_same_rows(read_sink(spark, f"{out}/data", feed.schema), duck(odd, payment_jobs.FEED_RUNNING_SUM_SQL))
+
+
+def _in_parts(spark, root, name, parts):
+    """The table as a folder of files in mixed order."""
+    at = run_folder(spark, "test_parts")
+    table = spark.read.parquet(os.path.join(root, f"{name}.parquet"))
+    table.repartition(parts).write.parquet(f"{at}/{name}.parquet")
+    return at
+
+
+def test_streams_read_tables_of_several_files(spark, odd):
+    at = _in_parts(spark, odd, "counter_lines", 12)
+    assert_same_rows(streams.even_and_square_stream(spark, at), duck(odd, streams.EVEN_AND_SQUARE_STREAM_SQL))
+
+
+def test_no_payment_is_too_late_for_the_running_sum(spark, odd):
+    at = _in_parts(spark, odd, "payments", 4)
+    feed = jobs.running_sum_feed(stream_table(spark, at, "payments", max_files_per_trigger=1))
+    out = run_folder(spark, "test_late_payments")
+    drain(to_files(feed, f"{out}/data", f"{out}/cp"))
+    counted = read_sink(spark, f"{out}/data", feed.schema).where("rowkind <> '-U'").select("payment_id")
+    want = duck(odd, "SELECT DISTINCT payment_id FROM payments WHERE uid IS NOT NULL AND amount IS NOT NULL")
+    assert_same_rows(counted, want)
+
+
+def test_copy_keeps_every_change_in_any_order(spark, odd):
+    at = _in_parts(spark, odd, "account_changes", 5)
+    changes = stream_table(spark, at, "account_changes", max_files_per_trigger=1)
+    copy_stream(spark, valid_changes(changes, "account_id"), f"{at}/copy", f"{at}/cp")
+    assert_same_rows(read_loads(spark, f"{at}/copy", ACCOUNT_CHANGES).drop("load_commit"), duck(odd, accounts.CHANGELOG_INGEST_SQL))
+
+
+def test_stored_record_keeps_its_age_beside_a_missing_one():
+    class Stored:
+        exists = False
+
+        def update(self, value):
+            self.value = value
+
+    # Made-up records of one city; the missing age makes pandas hold the other one as a float.
+    rows = pd.DataFrame(
+        {"feed_id": [1, 2], "id": [5, 6], "name": ["a", "b"], "age": [None, 20.0], "orig_city": "x", "city_upper": "X",
+         "create_time": pd.Timestamp("2026-10-01"), "dt": "20261001"}
+    )
+    state = Stored()
+    list(jobs._remember_last(("x",), iter([rows]), state))
+    assert state.value[:5] == (2, 6, "b", 20, "X") and isinstance(state.value[3], int)

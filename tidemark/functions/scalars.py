@@ -124,7 +124,7 @@ def delimited_body(text: str | Column) -> Column:
 
 
 def _strip_trailing(text: str | Column) -> Column:
-    return F.regexp_replace(_col(text), ",+$", "")
+    return F.regexp_replace(_col(text), r",+\z", "")
 
 
 def delimited_sum(text: str | Column) -> tuple[Column, Column]:

@@ -10,10 +10,6 @@ from pyspark.sql import functions as F
 
 from tidemark.session import ensure_checkpoint_dir
 
-# Selections with more values than this are applied as a semi join against a
-# small table of the values instead of an IN list.
-IN_LIST_LIMIT = 1000
-
 
 def column_issues(base: DataFrame, other: DataFrame) -> list[tuple[str, str]]:
     """(kind, column) for columns missing from or added to ``other``; names compare exactly."""
@@ -61,23 +57,38 @@ def diff(base: DataFrame, other: DataFrame, key: str) -> DataFrame:
     return joined.select(key, F.concat_ws(",", *flags).alias("differences")).where(F.col("differences") != "")
 
 
+def changes_between(earlier: DataFrame, later: DataFrame, key: str) -> DataFrame:
+    """The change rows that turn ``earlier`` into ``later``, one or two per differing key.
+
+    Equality is that of ``diff``. Keys are unique in each dataset.
+    """
+    cols = [c for c in earlier.columns if c != key]
+    if blocked := column_issues(earlier, later):
+        raise ValueError(f"datasets do not have the same columns: {blocked}")
+    a = earlier.select(key, F.struct(*cols).alias("old"))
+    b = later.select(key, F.struct(*cols).alias("new"))
+    both = a.join(b, key, "full").where(~F.col("old").eqNullSafe(F.col("new")))
+
+    def image(kind: str, row: str) -> Column:
+        return F.struct(F.lit(kind).alias("rowkind"), *[F.col(row).getField(c).alias(c) for c in cols])
+
+    rows = (
+        F.when(F.col("old").isNull(), F.array(image("+I", "new")))
+        .when(F.col("new").isNull(), F.array(image("-D", "old")))
+        .otherwise(F.array(image("-U", "old"), image("+U", "new")))
+    )
+    return both.select(key, F.inline(rows))
+
+
 def filter_in(df: DataFrame, selections: Mapping[str, Sequence[object]]) -> DataFrame:
     """Rows whose value is one of the listed values in every non-empty selection (AND).
 
-    An empty selection filters nothing; null never matches. Short lists become an
-    IN predicate that reaches the scan; long lists a semi join on a table of values.
+    An empty selection filters nothing; null never matches. The lists reach the scan.
     """
-    spark = df.sparkSession
     out = df
     for col, values in selections.items():
-        values = list(values)
-        if not values:
-            continue
-        if len(values) <= IN_LIST_LIMIT:
-            out = out.where(F.col(col).isin(values))
-        else:
-            allowed = spark.createDataFrame([(v,) for v in values], [col]).distinct()
-            out = out.join(allowed, col, "left_semi")
+        if len(values):
+            out = out.where(F.col(col).isin(list(values)))
     return out
 
 

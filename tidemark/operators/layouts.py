@@ -24,7 +24,7 @@ def append_partitioned(df: DataFrame, path: str, parts: Sequence[str]) -> None:
     Rows are clustered by the partition columns first, so each task writes few
     partition folders and small files stay rare.
     """
-    df.repartition(*parts).write.mode("append").partitionBy(*parts).parquet(path)
+    df.hint("rebalance", *parts).write.mode("append").partitionBy(*parts).parquet(path)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
@@ -60,7 +60,9 @@ def latest_per_key(df: DataFrame, key: Sequence[str], order: str) -> DataFrame:
 
 def upsert_fixed_buckets(df: DataFrame, table: str, path: str, key: Sequence[str], parts: Sequence[str], buckets: int, bucket_key: str, order: str) -> None:
     """Upsert into a table partitioned by ``parts`` with ``buckets`` fixed buckets on ``bucket_key``."""
-    merged = latest_per_key(df, key, order)
+    # Tasks hold whole buckets of a day, so each bucket is one file.
+    bucket = F.pmod(F.hash(bucket_key), F.lit(buckets))
+    merged = latest_per_key(df, key, order).repartition(*parts, bucket)
     (
         merged.write.mode("overwrite")
         .format("parquet")
@@ -82,15 +84,12 @@ def upsert_dynamic_buckets(
 ) -> int:
     """Upsert into a table whose bucket count grows with its size; returns the count used.
 
-    All rows of one key sit in one bucket; the merged row count is measured before
-    the write to size the buckets.
+    All rows of one key sit in one bucket; the keys alone are counted before the write
+    to size the buckets.
     """
-    merged = latest_per_key(df, key, order).cache()
-    try:
-        n = dynamic_bucket_count(merged.count(), initial, rows_per_bucket)
-        merged.write.mode("overwrite").format("parquet").option("path", path).bucketBy(n, *key).saveAsTable(table)
-    finally:
-        merged.unpersist()
+    n = dynamic_bucket_count(df.select(*key).distinct().count(), initial, rows_per_bucket)
+    merged = latest_per_key(df, key, order).repartition(n, *key)
+    merged.write.mode("overwrite").format("parquet").option("path", path).bucketBy(n, *key).saveAsTable(table)
     return n
 
 
@@ -100,13 +99,13 @@ def upsert_moving_partition(df: DataFrame, path: str, key: Sequence[str], parts:
     An update may move a row to another partition; the merged table is written to
     a new location, so the partition it left holds no copy of it.
     """
-    latest_per_key(df, key, order).repartition(*parts).write.mode("overwrite").partitionBy(*parts).parquet(path)
+    latest_per_key(df, key, order).hint("rebalance", *parts).write.mode("overwrite").partitionBy(*parts).parquet(path)
 
 
 def write_avro(df: DataFrame, path: str, parts: Sequence[str] = ()) -> None:
     """Write table data as Avro, optionally partitioned."""
     w = df.write.mode("overwrite").format(AVRO)
     if parts:
-        df = df.repartition(*parts)
+        df = df.hint("rebalance", *parts)
         w = df.write.mode("overwrite").format(AVRO).partitionBy(*parts)
     w.save(path)

@@ -23,6 +23,7 @@ KEY = "account_id"
 PAYLOAD = ["holder", "gender", "dept", "city", "income", "salary", "sum_cnt", "sg_1", "sg_2", "dt", "op_ts", "note"]
 # The payload columns carried by feeds and the audit log.
 FEED_COLS = ["holder", "dept", "city", "income", "salary", "sum_cnt"]
+FEED_TYPES = "holder string, dept string, city string, income double, salary bigint, sum_cnt int"
 
 VERSION = 4320
 REPLAY_FROM = 4000
@@ -209,7 +210,9 @@ AUDIT_LOG_SQL = _VALID_SQL + f"SELECT rowkind, account_id, _commit, _seq, {', '.
 
 def audit_non_inserts(spark: SparkSession, root: str) -> DataFrame:
     """The audit log without plain inserts: updates and deletes."""
-    return audit_log(spark, root).where(F.col("rowkind") != "+I")
+    # Copies of a change agree in every column, so the filter can go before they are collapsed.
+    rows = distinct_changes(changes(spark, root).where(F.col("rowkind") != "+I"))
+    return rows.select("rowkind", KEY, "_commit", "_seq", *FEED_COLS)
 
 
 AUDIT_NON_INSERTS_SQL = AUDIT_LOG_SQL + " WHERE rowkind <> '+I'"
@@ -496,7 +499,8 @@ def compact_history(spark: SparkSession, root: str) -> DataFrame:
     # Rebalanced on the span end: one writer per span, and adaptive execution splits
     # the oldest span, which holds most accounts, over several tasks.
     folded.hint("rebalance", "_commit").write.mode("overwrite").partitionBy("_commit").parquet(out)
-    return spark.read.parquet(out).select(KEY, "_commit", "_seq", "rowkind", *FEED_COLS)
+    schema = f"account_id bigint, _seq bigint, rowkind string, {FEED_TYPES}, _commit bigint"
+    return spark.read.schema(schema).parquet(out).select(KEY, "_commit", "_seq", "rowkind", *FEED_COLS)
 
 
 def hourly_incremental_export(spark: SparkSession, root: str) -> DataFrame:
@@ -513,7 +517,7 @@ def hourly_incremental_export(spark: SparkSession, root: str) -> DataFrame:
     named = folded.join(tag_df.select(F.col("_commit"), "tag_name"), "_commit")
     out = run_folder(spark, "hourly_incremental_export")
     named.drop("_commit", "_seq").hint("rebalance", "tag_name").write.mode("overwrite").partitionBy("tag_name").parquet(out)
-    schema = "account_id bigint, rowkind string, holder string, dept string, city string, income double, salary bigint, sum_cnt int, tag_name string"
+    schema = f"account_id bigint, rowkind string, {FEED_TYPES}, tag_name string"
     return spark.read.schema(schema).parquet(out).select("tag_name", KEY, "rowkind", *FEED_COLS)
 
 
@@ -525,6 +529,25 @@ SELECT tag_name, account_id, CASE WHEN rowkind IN ('+I', '+U') THEN '+U' ELSE '-
 """
 
 
+def account_validity_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Every state of each account, with the commits from and until which it was valid.
+
+    Changes are reduced to the last one per account and commit before the accounts are
+    ordered, so a busy account brings at most one row per commit there.
+    """
+    last = changes(spark, root).groupBy(KEY, "_commit").agg(F.max(F.struct("_seq", "rowkind", *FEED_COLS)).alias("w"))
+    following = F.lead("_commit").over(Window.partitionBy(KEY).orderBy("_commit"))
+    states = last.withColumn("valid_to", following).where(is_add("w.rowkind"))
+    return states.select(KEY, F.col("_commit").alias("valid_from"), "valid_to", *[f"w.{c}" for c in FEED_COLS])
+
+
+ACCOUNT_VALIDITY_PERIODS_SQL = _VALID_SQL + f"""
+, d AS (SELECT *, row_number() OVER (PARTITION BY account_id, _commit ORDER BY _seq DESC) AS rn FROM v)
+, s AS (SELECT *, lead(_commit) OVER (PARTITION BY account_id ORDER BY _commit) AS valid_to FROM d WHERE rn = 1)
+SELECT account_id, _commit AS valid_from, valid_to, {', '.join(FEED_COLS)} FROM s WHERE rowkind IN ('+I', '+U')
+"""
+
+
 # ---------------------------------------------------------------- ingest and replay
 
 
@@ -577,7 +600,7 @@ SELECT account_id, CAST({REPLAY_FROM} AS BIGINT), '+I', {_COLS} FROM (
 
 def replay_from_commit(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct valid change from commit 4000 on, inclusive."""
-    return _distinct(spark, root).where(F.col("_commit") >= REPLAY_FROM).select("_seq", "_commit", "rowkind", KEY, *FEED_COLS)
+    return distinct_changes(changes(spark, root).where(F.col("_commit") >= REPLAY_FROM)).select("_seq", "_commit", "rowkind", KEY, *FEED_COLS)
 
 
 REPLAY_FROM_COMMIT_SQL = _VALID_SQL + f"SELECT _seq, _commit, rowkind, account_id, {_COLS} FROM v WHERE _commit >= {REPLAY_FROM}"

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import layouts, merge
 from tidemark.operators.changes import valid_changes
+from tidemark.plans.members import LOADS
 from tidemark.session import run_folder
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import read_table, table_path
 
 ACCOUNT_DDL = (
     "account_id BIGINT, _commit BIGINT, _seq BIGINT, holder STRING, gender STRING, dept STRING, city STRING, "
@@ -75,17 +76,19 @@ def file_inventory(spark: SparkSession, root: str) -> DataFrame:
 
 
 def schema_history(spark: SparkSession, root: str) -> DataFrame:
-    """Schema versions of the ledger table over its loads (legacy export, then the
-    current exports): one row per load whose column set or types changed."""
-    loads = ["ledger_legacy", "ledger_base", "ledger_copy"]
+    """Schema versions of the member table over its loads: one row per load whose
+    column set or types changed."""
     logged = []
-    for n, name in enumerate(loads, start=1):
-        df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
-        logged.append((n, name, df.schema.json(), len(df.columns), df.count()))
-    log = spark.createDataFrame(logged, "load bigint, source string, schema_json string, n_columns int, rows bigint")
+    for n, name in enumerate(LOADS, start=1):
+        df = spark.read.parquet(table_path(root, name))
+        # Neither the order of columns nor whether they may be null makes a new version.
+        columns = json.dumps(sorted((f.name, f.dataType.simpleString()) for f in df.schema))
+        logged.append((n, name, df.schema.json(), columns, len(df.columns), df.count()))
+    fields = "load bigint, source string, schema_json string, columns string, n_columns int, rows bigint"
+    log = spark.createDataFrame(logged, fields)
     w = Window.orderBy("load")
-    changed = log.withColumn("prev", F.lag("schema_json").over(w)).where(
-        F.col("prev").isNull() | (F.col("prev") != F.col("schema_json"))
+    changed = log.withColumn("prev", F.lag("columns").over(w)).where(
+        F.col("prev").isNull() | (F.col("prev") != F.col("columns"))
     )
     return changed.select(
         F.row_number().over(w).cast("bigint").alias("schema_id"), "load", "source", "n_columns", "schema_json", "rows"

@@ -14,17 +14,17 @@ PRODUCTS_TOPIC = "storesrv.storedb.products"
 STOCK_TOPIC = "storesrv.storedb.stock_levels"
 
 
-def _changes(spark: SparkSession, root: str, topic: str, image: T.StructType, quarantine_to: str | None = None) -> DataFrame:
+def _changes(spark: SparkSession, root: str, topic: str, image: T.StructType, quarantine_to: str) -> DataFrame:
     raw = read_table(spark, root, "cdc_raw").where(F.col("topic") == topic)
     parsed = cdc.parse(raw, image)
-    if quarantine_to:
-        cdc.quarantined(parsed).write.mode("overwrite").parquet(quarantine_to)
+    cdc.quarantined(parsed).write.mode("overwrite").parquet(quarantine_to)
     return cdc.change_rows(cdc.events(parsed), image)
 
 
 def cdc_products_changelog(spark: SparkSession, root: str) -> DataFrame:
     """Product change events decoded into ordered change rows, one per image."""
-    return _changes(spark, root, PRODUCTS_TOPIC, cdc.PRODUCT)
+    quarantine_to = f"{run_folder(spark, 'cdc_products_changelog')}/quarantine"
+    return _changes(spark, root, PRODUCTS_TOPIC, cdc.PRODUCT, quarantine_to)
 
 
 def _mirror(spark: SparkSession, root: str, topic: str, image: T.StructType, job: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import scalars
+from tidemark.session import run_folder
 from tidemark.sources.tables import read_table
 
 
@@ -25,12 +26,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def delimited_sum_lines(spark: SparkSession, root: str) -> DataFrame:
-    """One sum per comma-separated integer list; lines that do not parse are left out."""
-    parsed = parse_lines(read_table(spark, root, "counter_lines"))
-    return parsed.where("valid").select("line_id", "total")
+    """One sum per comma-separated integer list; lines that do not parse are written to a quarantine folder."""
+    return sum_lines(read_table(spark, root, "counter_lines"), f"{run_folder(spark, 'delimited_sum_lines')}/quarantine")
 
 
-def delimited_sum_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """The lines that do not parse, kept aside with their text."""
-    parsed = parse_lines(read_table(spark, root, "counter_lines"))
-    return parsed.where(~F.col("valid")).select("line_id", "csv_values")
+def sum_lines(lines: DataFrame, quarantine_to: str) -> DataFrame:
+    """Sums of the lines that parse; the others go to ``quarantine_to`` with their text."""
+    parsed = parse_lines(lines)
+    parsed.where(~F.col("valid")).select("line_id", "csv_values").write.parquet(quarantine_to)
+    return parsed.where("valid").select("line_id", "total")

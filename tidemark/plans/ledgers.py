@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import compare
-from tidemark.sources.tables import read_table, scan_many, table_path
+from tidemark.sources.tables import read_table, scan_many, scan_parquet, table_path
 
 log = logging.getLogger(__name__)
 
@@ -40,8 +40,9 @@ UNION ALL SELECT 'ledger_legacy', *, NULL FROM ledger_legacy
 
 def dataset_alignment(spark: SparkSession, root: str) -> DataFrame:
     """Column-set issues (which block a comparison) and one-sided rows, per other dataset."""
-    base = read_table(spark, root, "ledger_base")
-    others = {n: read_table(spark, root, n) for n in ("ledger_copy", "ledger_legacy")}
+    # With the columns the files have, not those declared for them.
+    base = scan_parquet(spark, table_path(root, "ledger_base"))
+    others = {n: scan_parquet(spark, table_path(root, n)) for n in ("ledger_copy", "ledger_legacy")}
     return compare.alignment(spark, base, others, KEY)
 
 
@@ -56,7 +57,7 @@ UNION ALL SELECT 'ledger_legacy', 'extra_row', CAST(row_key AS VARCHAR) FROM (SE
 
 def dataset_diff(spark: SparkSession, root: str) -> DataFrame:
     """Base rows that differ from the copy, with the names of the differing columns."""
-    return compare.diff(read_table(spark, root, "ledger_base"), read_table(spark, root, "ledger_copy"), KEY)
+    return compare.diff(*(scan_parquet(spark, table_path(root, n)) for n in ("ledger_base", "ledger_copy")), KEY)
 
 
 _DIFF_COLS = ["code", "amount", "qty", "status", "updated_at", "labels"]
@@ -72,6 +73,21 @@ DATASET_DIFF_SQL = (
 )
 
 
+def changes_between_exports(spark: SparkSession, root: str) -> DataFrame:
+    """The change feed from the base export to the copy, for consumers that apply differences."""
+    exports = (scan_parquet(spark, table_path(root, n)) for n in ("ledger_base", "ledger_copy"))
+    return compare.changes_between(*exports, KEY).select(KEY, "rowkind", *LEDGER_COLS[1:])
+
+
+_SAME = " AND ".join(f"b.{c} IS NOT DISTINCT FROM o.{c}" for c in _DIFF_COLS)
+CHANGES_BETWEEN_EXPORTS_SQL = f"""
+SELECT row_key, '-D' AS rowkind, {', '.join(_DIFF_COLS)} FROM ledger_base WHERE row_key NOT IN (SELECT row_key FROM ledger_copy)
+UNION ALL SELECT row_key, '+I', {', '.join(_DIFF_COLS)} FROM ledger_copy WHERE row_key NOT IN (SELECT row_key FROM ledger_base)
+UNION ALL SELECT b.row_key, '-U', {', '.join('b.' + c for c in _DIFF_COLS)} FROM ledger_base b JOIN ledger_copy o USING (row_key) WHERE NOT ({_SAME})
+UNION ALL SELECT o.row_key, '+U', {', '.join('o.' + c for c in _DIFF_COLS)} FROM ledger_base b JOIN ledger_copy o USING (row_key) WHERE NOT ({_SAME})
+"""
+
+
 def filter_by_value_lists(spark: SparkSession, root: str) -> DataFrame:
     """Ledger rows whose status is 'open' or 'held'; the empty code selection filters nothing."""
     return compare.filter_in(read_table(spark, root, "ledger_base"), {"status": ["open", "held"], "code": []})

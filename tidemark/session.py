@@ -10,12 +10,12 @@ from pyspark.sql import SparkSession
 def shared_root(spark: SparkSession) -> str:
     """Folder shared by the cluster for written tables and stream checkpoints.
 
-    Uses ``spark.checkpoint.dir`` as the cluster names it; a session without one
-    falls back to the SQL warehouse folder, which is shared storage as well.
+    This is ``spark.checkpoint.dir`` as the cluster names it. Without it there is no folder
+    that all machines are known to see, so jobs that write stop here.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
+        raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
     return root.rstrip("/")
 
 

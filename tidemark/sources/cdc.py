@@ -61,6 +61,12 @@ def envelope(image: T.StructType) -> T.StructType:
     )
 
 
+def is_one_object(payload: str) -> Column:
+    """Whether the text is one JSON value and nothing after it, which a plain parse would ignore."""
+    listed = F.from_json(F.concat(F.lit("["), F.col(payload), F.lit("]")), "array<struct<op: string>>")
+    return F.coalesce(F.size(listed) == 1, F.lit(False))
+
+
 def parse(raw: DataFrame, image: T.StructType) -> DataFrame:
     """Non-tombstone rows with their parsed envelope ``e`` and a ``problem`` (null when sound)."""
     opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
@@ -71,7 +77,7 @@ def parse(raw: DataFrame, image: T.StructType) -> DataFrame:
     needs_after = op.isin("c", "r", "u")
     src = e.getField("source")
     problem = (
-        F.when(e.getField(CORRUPT).isNotNull(), F.lit("unparseable payload"))
+        F.when(e.getField(CORRUPT).isNotNull() | ~is_one_object("payload"), F.lit("unparseable payload"))
         .when(op.isNull() | ~op.isin(*OPS), F.lit("unknown op"))
         .when(needs_before & e.getField("before").isNull(), F.lit("missing before image"))
         .when(needs_after & e.getField("after").isNull(), F.lit("missing after image"))
@@ -148,7 +154,7 @@ def route(raw: DataFrame, database: str, table_pattern: str) -> tuple[DataFrame,
     parsed = raw.where(F.col("payload").isNotNull()).withColumn(
         "e", F.from_json("payload", schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
     )
-    bad = F.col(f"e.{CORRUPT}").isNotNull() | F.col("e.source.db").isNull() | F.col("e.source.table").isNull()
+    bad = F.col(f"e.{CORRUPT}").isNotNull() | ~is_one_object("payload") | F.col("e.source.db").isNull() | F.col("e.source.table").isNull()
     good = parsed.where(~bad)
     full = f"^(?:{table_pattern})\\z"
     routed = good.where((F.col("e.source.db") == database) & F.col("e.source.table").rlike(full)).select(

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,18 +34,12 @@ def stream_table(
     schema: T.StructType | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Streaming read of the Parquet files of ``name`` landing in ``root``.
-
-    The file source watches the folder and picks only files named like the table,
-    so other tables landing beside it are ignored.
-    """
-    reader = (
-        spark.readStream.schema(schema or TABLES[name])
-        .option("pathGlobFilter", f"{name}.parquet")
-    )
+    """Streaming read of table ``name``, stored as one Parquet file or as a folder of them."""
+    reader = spark.readStream.schema(schema or TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(root.rstrip("/"))
+    # A stream over a plain path has to be a folder; a pattern may match a single file as well.
+    return reader.parquet(f"{table_path(root, name)[:-1]}[t]")
 
 
 def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
@@ -70,10 +66,8 @@ def _readable(spark: SparkSession, path: str) -> DataFrame | None:
         if path.rstrip("/").endswith(".parquet"):
             return scan_parquet(spark, path)
         return scan_avro(spark, path)
-    except Exception as exc:  # unreadable paths are reported by the caller, not raised
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc) or "UNABLE_TO_INFER" in str(exc):
-            return None
-        raise
+    except (PySparkException, Py4JJavaError):  # missing, empty and corrupt paths are reported by the caller, not raised
+        return None
 
 
 def scan_many(

@@ -29,20 +29,25 @@ def interval_join(
     visits: DataFrame,
     payments: DataFrame,
     key: str = "uid",
-    upper: str = "5 minutes",
-    delay: str = "1 second",
+    upper_s: int = 300,
+    delay: str = "2 hours",
 ) -> DataFrame:
-    """Payments at or after a visit of the same user and at most ``upper`` later, both ends inclusive.
+    """Payments at or after a visit of the same user and at most ``upper_s`` seconds later, both ends inclusive.
 
     Both sides carry a watermark on ``ts``, so the join state is bounded by the
-    time range plus the allowed disorder. A null key never matches.
+    time range plus the allowed disorder. A null key never matches. Time is cut into
+    slots of ``upper_s``; a payment can only follow a visit of its own or the previous
+    slot, so a busy user's rows spread over as many keys as there are slots.
     """
-    v = dedupe_within_watermark(visits, "ts", delay, ["visit_id"]).alias("v")
-    p = dedupe_within_watermark(payments, "ts", delay, ["payment_id"]).alias("p")
+    slot = F.floor(F.unix_seconds("ts") / upper_s)
+    v = dedupe_within_watermark(visits, "ts", delay, ["visit_id"])
+    v = v.withColumn("slot", F.explode(F.array(slot, slot + 1))).alias("v")
+    p = dedupe_within_watermark(payments, "ts", delay, ["payment_id"]).withColumn("slot", slot).alias("p")
     cond = (
         (F.col(f"v.{key}") == F.col(f"p.{key}"))
+        & (F.col("v.slot") == F.col("p.slot"))
         & (F.col("p.ts") >= F.col("v.ts"))
-        & (F.col("p.ts") <= F.col("v.ts") + F.expr(f"INTERVAL {upper}"))
+        & (F.col("p.ts") <= F.col("v.ts") + F.expr(f"INTERVAL {upper_s} SECONDS"))
     )
     return v.join(p, cond, "inner").select(
         F.col("v.visit_id").alias("visit_id"),
@@ -88,6 +93,13 @@ PERSON = T.StructType(
 )
 
 
+def _state_value(field: T.StructField, value):
+    """A pandas value as its state field takes it: a missing one turns whole columns into floats."""
+    if pd.isna(value):
+        return None
+    return int(value) if isinstance(field.dataType, (T.IntegerType, T.LongType)) else value
+
+
 def _remember_last(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Emit the group's rows with the upper-cased city and keep the latest one (by feed_id)."""
     latest = state.get if state.exists else None
@@ -97,7 +109,7 @@ def _remember_last(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
         if len(out):
             last = out.iloc[-1]
             if latest is None or int(last["feed_id"]) >= int(latest[0]):
-                latest = tuple(None if pd.isna(v) else v for v in last.tolist())
+                latest = tuple(map(_state_value, PERSON, last.tolist()))
             yield out
     if latest is not None:
         state.update(latest)
@@ -118,8 +130,7 @@ def remember_last_upper_city(people: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ timers
 
-# Message of a fired timer, as the job emits it ("timer fired at %d").
-TIMER_MESSAGE = "定时器在 %d 被触发"
+TIMER_MESSAGE = "timer due at %d ms"
 
 
 def prefix_with_timers(lines: DataFrame, key: str, value: str, timer_at_ms: int = 50) -> DataFrame:
@@ -186,7 +197,8 @@ def running_sum_feed(payments: DataFrame) -> DataFrame:
     for a user's first, else '-U' with the previous total and '+U' with the new one.
 
     Within a micro-batch a user's payments are applied in (ingest_ts, payment_id)
-    order; the running total is the only state per user.
+    order; batches are applied as they come. No payment is too late to count: its id is
+    remembered for good, and the running total is the only other state.
     """
     out = T.StructType(
         [
@@ -198,8 +210,7 @@ def running_sum_feed(payments: DataFrame) -> DataFrame:
     )
     state = T.StructType([T.StructField("total", T.LongType())])
     clean = (
-        payments.withWatermark("ingest_ts", "0 seconds")
-        .dropDuplicatesWithinWatermark(["payment_id"])
+        payments.dropDuplicates(["payment_id"])
         .where(F.col("uid").isNotNull() & F.col("amount").isNotNull())
         .select("uid", "payment_id", "amount", "ingest_ts")
     )

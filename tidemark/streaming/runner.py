@@ -2,11 +2,14 @@
 
 Jobs are written as ordinary ``readStream -> transform -> writeStream`` queries with a
 checkpoint, so they can also run continuously; ``drain`` runs one to the end of the
-currently available input (``availableNow``), bounded by a timeout.
+currently available input (``availableNow``), however long that takes, unless a
+timeout is given.
 """
 
 from __future__ import annotations
 
+import math
+import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -32,28 +35,28 @@ def rocksdb_state(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(PROVIDER, before)
 
 
-def drain(writer: DataStreamWriter, timeout_s: float = 900.0) -> None:
+def drain(writer: DataStreamWriter, timeout_s: float | None = None) -> None:
     """Start ``writer`` with an available-now trigger and wait for it to finish."""
     query = writer.trigger(availableNow=True).start()
     try:
-        if not query.awaitTermination(timeout_s):
+        if timeout_s is None:
+            query.awaitTermination()
+        elif not query.awaitTermination(timeout_s):
             raise TimeoutError(f"stream {query.name or query.id} did not finish in {timeout_s} s")
     finally:
         if query.isActive:
             query.stop()
 
 
-def drain_with_timers(writer: DataStreamWriter, timeout_s: float = 300.0, interval: str = "1 second") -> None:
+def drain_with_timers(writer: DataStreamWriter, timeout_s: float | None = None, interval: str = "1 second") -> None:
     """Run a stream with processing-time timers until its input is drained and the
     timers armed by that input have fired, then stop it.
 
     Timer-driven queries keep scheduling batches, so an available-now trigger never
-    ends for them; this polls the query's progress against a deadline instead.
+    ends for them; this polls the query's progress instead.
     """
-    import time
-
     query = writer.trigger(processingTime=interval).start()
-    deadline = time.monotonic() + timeout_s
+    deadline = math.inf if timeout_s is None else time.monotonic() + timeout_s
     try:
         idle_after_data = 0
         seen_data = False

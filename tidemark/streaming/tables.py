@@ -45,12 +45,24 @@ def load_base(spark: SparkSession, target: str, checkpoint: str) -> int:
     return base
 
 
-def copy_stream(spark: SparkSession, source: DataFrame, target: str, checkpoint: str) -> None:
-    """Insert a stream into ``target`` until the available input is drained, stamping load numbers."""
+def copy_stream(
+    spark: SparkSession, source: DataFrame, target: str, checkpoint: str, ident: str = "_seq", order: str = "_commit"
+) -> None:
+    """Insert a stream into ``target`` until the available input is drained, stamping load numbers.
+
+    Copies share ``ident`` and ``order``. Those of a batch collapse to one, and rows that an
+    earlier load holds are left out, however long ago it came; only the range of ``order``
+    that the batch covers is looked up.
+    """
     base = load_base(spark, target, checkpoint)
 
     def write_load(batch: DataFrame, batch_id: int) -> None:
         load = base + batch_id + 1
+        batch = batch.dropDuplicates([ident])
+        if load > 1 and (loaded := _read_or_none(spark, target)) is not None:
+            low, high = batch.agg(F.min(order), F.max(order)).first()
+            known = loaded.where((F.col("load_commit") < load) & F.col(order).between(low, high)).select(ident)
+            batch = batch.join(known, ident, "left_anti").select(batch.columns)
         batch.write.mode("overwrite").parquet(f"{target}/load_commit={load}")
 
     drain(source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_load))
@@ -64,11 +76,6 @@ def read_loads(spark: SparkSession, target: str, schema) -> DataFrame:
     return spark.read.schema(full).parquet(target)
 
 
-def dedupe_stream(changes: DataFrame, ident: Sequence[str], event_time: str, delay: str) -> DataFrame:
-    """Drop redelivered copies of a change within a watermark on its event time."""
-    return changes.withWatermark(event_time, delay).dropDuplicatesWithinWatermark(list(ident))
-
-
 def refine_stream(ods: DataFrame, dwd: str, checkpoint: str, columns: Sequence[str], widen: dict[str, str]) -> None:
     """Stream raw layer change rows into the refined layer: a projection with widened
     types, change kinds and order columns unchanged, one folder per micro-batch."""
