@@ -53,7 +53,8 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     found = secret_scan(_table(spark, root, "documents"))
-    known = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS[:3]]
+    kinds = F.transform("spans", lambda s: s["kind"])
+    known = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in KINDS[:3]]
     base = text(F.filter("spans", lambda s: s["kind"] != KINDS[3]))
     return found.select("doc_id", *known, F.sha2(base, 256).alias("base_sha256"), text("spans").alias("spans"))
 
