@@ -75,7 +75,7 @@ class WordTable:
     remembered.
     """
 
-    def __init__(self, work_out: Callable[[list[str]], list[bytes]], entries: int = 500_000):
+    def __init__(self, work_out: Callable[[list[str]], list[bytes]], entries: int = 1_000_000):
         self.work_out, self.entries = work_out, entries
         self.known: dict[str, bytes] = {}
 
