@@ -73,6 +73,24 @@ def test_stock_mirror_matches_replay(spark, request, which):
     assert got[1] == rows_of(_mirror(root, jobs.STOCK_TOPIC, cols))
 
 
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_stock_weight_by_warehouse(spark, request, which):
+    root = request.getfixturevalue(which)
+    weights = dict(_mirror(root, jobs.PRODUCTS_TOPIC, ["id", "weight"]))
+    held = {}
+    for product, warehouse, qty in _mirror(root, jobs.STOCK_TOPIC, ["product_id", "warehouse", "qty"]):
+        held.setdefault(warehouse, []).append((product, qty))
+    want = []
+    for warehouse, rows in held.items():
+        pieces = [q for _, q in rows if q is not None]
+        heavy = [q * weights[p] for p, q in rows if q is not None and weights.get(p) is not None]
+        unknown = sum(p not in weights for p, _ in rows)
+        want.append((warehouse, len(rows), sum(pieces) if pieces else None, sum(heavy) if heavy else None, unknown))
+    cols, got = spark_rows(jobs.stock_weight_by_warehouse(spark, root))
+    assert cols == ["warehouse", "stock_rows", "pieces", "total_weight", "unknown_products"]
+    assert got == rows_of(want)
+
+
 def test_products_changelog_rows(spark, odd):
     want = []
     for (f, p, rw), e in _events(odd, jobs.PRODUCTS_TOPIC):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from tidemark.operators.changes import distinct_changes
 from tidemark.plans import accounts
 
 
@@ -40,6 +41,6 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 
 
 def test_audit_and_replay_filter_before_copies_are_collapsed(spark, sf001):
-    wanted = {accounts.replay_from_commit: "GreaterThanOrEqual(_commit,4000)", accounts.audit_non_inserts: "Not(EqualTo(rowkind,+I))"}
-    for job, condition in wanted.items():
-        assert condition in _plan(job(spark, sf001))
+    assert "Not(EqualTo(rowkind,+I))" in _plan(accounts.audit_non_inserts(spark, sf001))
+    replayed = distinct_changes(accounts.changes_since(accounts.changes(spark, sf001), accounts.REPLAY_FROM))
+    assert "GreaterThanOrEqual(_commit,4000)" in _plan(replayed)

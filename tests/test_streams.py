@@ -8,13 +8,15 @@ import pandas as pd
 import pyarrow.parquet as pq
 
 from tests.conftest import assert_same_rows, duck, rows_of, spark_rows
+from tidemark.operators import merge
 from tidemark.operators.changes import valid_changes
-from tidemark.plans import accounts, persons, streams
+from tidemark.plans import account_loads, accounts, persons, streams
 from tidemark.plans import payments as payment_jobs
 from tidemark.schemas import ACCOUNT_CHANGES
 from tidemark.session import run_folder
 from tidemark.sources.tables import stream_table
 from tidemark.streaming import jobs
+from tidemark.streaming.counts import count_live, read_live_counts
 from tidemark.streaming.runner import drain, read_sink, to_files
 from tidemark.streaming.tables import copy_stream, read_loads
 
@@ -98,6 +100,35 @@ def test_copy_keeps_every_change_in_any_order(spark, odd):
     assert_same_rows(read_loads(spark, f"{at}/copy", ACCOUNT_CHANGES).drop("load_commit"), duck(odd, accounts.CHANGELOG_INGEST_SQL))
 
 
+def test_replay_is_whole_for_files_in_any_order(spark, odd):
+    assert_same_rows(accounts.replay_from_commit(spark, _in_parts(spark, odd, "account_changes", 3)), duck(odd, accounts.REPLAY_FROM_COMMIT_SQL))
+
+
+def test_live_counts_after_a_stop_and_in_any_order(spark, odd):
+    at = run_folder(spark, "test_live_counts")
+    table = spark.read.parquet(os.path.join(odd, "account_changes.parquet"))
+    for part in table.randomSplit([0.4, 0.6], seed=3):
+        part.repartition(2).write.mode("append").parquet(f"{at}/account_changes.parquet")
+        # Each round goes on from the checkpoint of the one before.
+        changes = valid_changes(stream_table(spark, at, "account_changes", max_files_per_trigger=1), "account_id")
+        count_live(changes, f"{at}/commits", f"{at}/cp_commits", "account_id")
+        count_live(changes, f"{at}/days", f"{at}/cp_days", "account_id", account_loads.COMMITS_PER_DAY)
+    per_commit = read_live_counts(spark, f"{at}/commits").withColumnRenamed("period", "_commit")
+    assert_same_rows(per_commit, duck(odd, accounts.LIVE_COUNT_PER_COMMIT_SQL))
+    per_day = read_live_counts(spark, f"{at}/days").withColumnRenamed("period", "batch")
+    assert_same_rows(per_day, duck(odd, account_loads.COUNT_LIVE_ACCOUNTS_STREAM_SQL))
+
+
+def test_refreshed_table_is_the_current_state_and_stays_so(spark, odd):
+    at, changes = run_folder(spark, "test_refresh"), accounts.changes(spark, odd)
+    last = account_loads.refresh_daily(changes, at)[-1]
+    table = spark.read.parquet(f"{at}/load={last}")
+    again = merge.refresh(table, changes.where(f"_commit > {(last - 1) * account_loads.COMMITS_PER_DAY}"), "account_id", accounts.PAYLOAD)
+    want = duck(odd, accounts.MERGE_LAST_ROW_SQL)
+    assert_same_rows(table.drop("change"), want)
+    assert_same_rows(again.drop("change"), want)
+
+
 def test_stored_record_keeps_its_age_beside_a_missing_one():
     class Stored:
         exists = False

@@ -13,6 +13,10 @@ are equal in ``_seq`` are redelivered copies of one change.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,6 +51,22 @@ def invalid_reason(key: str = "account_id") -> Column:
     )
 
 
+def fault(cols: Sequence[str], previous: str = "previous") -> Column:
+    """How a change contradicts the one before it on the same key, or null when it does not.
+
+    ``previous`` is a struct of the earlier change's ``rowkind`` and ``cols``, null for the first.
+    """
+    before = F.col(f"{previous}.rowkind")
+    live = F.coalesce(is_add(before), F.lit(False))
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"{previous}.{c}")) for c in cols])
+    return (
+        F.when((F.col("rowkind") == "+I") & live, "repeated_insert")
+        .when(is_retraction() & ~live, "nothing_to_retract")
+        .when(is_retraction() & ~same, "stale_image")
+        .when((F.col("rowkind") == "+U") & ~before.eqNullSafe(F.lit("-U")), "update_without_before")
+    )
+
+
 def valid_changes(chg: DataFrame, key: str = "account_id") -> DataFrame:
     """Rows that carry a key and a known change kind. Filters reach the scan."""
     return chg.where(F.col(key).isNotNull() & F.col("rowkind").isin(*ROW_KINDS))

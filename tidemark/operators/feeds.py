@@ -41,6 +41,20 @@ def net_changes(chg: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
     )
 
 
+def with_previous(chg: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
+    """Distinct changes with the ``cols`` of the key's change just before as struct ``previous``.
+
+    Rows are ordered within their commit only; the first one of a commit takes the last of the
+    commit before, so a busy key's changes are never sorted in one task.
+    """
+    ends = chg.groupBy(key, "_commit").agg(latest(*cols, order=("_seq",)).alias("end"))
+    ends = ends.withColumn("end", F.struct(*[F.col(f"end.{c}").alias(c) for c in cols]))
+    ends = ends.select(key, "_commit", F.lag("end").over(Window.partitionBy(key).orderBy("_commit")).alias("before"))
+    inside = F.lag(F.struct(*cols)).over(Window.partitionBy(key, "_commit").orderBy("_seq"))
+    rows = chg.withColumn("inside", inside).join(ends, [key, "_commit"])
+    return rows.withColumn("previous", F.coalesce("inside", "before")).drop("inside", "before")
+
+
 def input_passthrough(chg: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Feed that passes every change on unmerged; the same for any merge policy."""
     return distinct_changes(chg).select("_seq", "_commit", "rowkind", *cols)
@@ -109,16 +123,23 @@ def lookup_aggregate(
     max_cols: Sequence[str],
     sum_cols: Sequence[str],
     latest_cols: Sequence[str],
+    every: int = 1,
 ) -> DataFrame:
-    """Before and after images of an aggregating table at every commit with adds."""
+    """Before and after images of an aggregating table at every commit with adds.
+
+    With ``every`` above one, images are made once for so many commits, and ``_commit`` numbers
+    these windows from 1.
+    """
     per_commit = (
         distinct_changes(chg.where(is_add()))
-        .groupBy(key, "_commit")
+        .withColumn("_window", F.ceil(F.col("_commit") / every).cast("bigint"))
+        .groupBy(key, "_window")
         .agg(
             *[F.max(c).alias(c) for c in max_cols],
             *[F.sum(F.col(c).cast("bigint")).alias(c) for c in sum_cols],
-            *[latest_non_null(c, order=("_seq",)).alias(c) for c in latest_cols],
+            *[latest_non_null(c).alias(c) for c in latest_cols],
         )
+        .withColumnRenamed("_window", "_commit")
     )
     running = {c: F.max(c) for c in max_cols}
     running |= {c: F.sum(c) for c in sum_cols}

@@ -54,6 +54,29 @@ def last_row(chg: DataFrame, key: str | Sequence[str], cols: Sequence[str]) -> D
     )
 
 
+def refresh(table: DataFrame, chg: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
+    """A stored last-row table brought up to date with later changes.
+
+    ``table`` and the result have the columns of ``last_row`` and ``change``: 'inserted' or
+    'updated' for keys that ``chg`` touched, else null. Applying the same changes again leaves
+    the same rows.
+    """
+    names = ["_commit", "_seq", *cols]
+    old = table.select(key, F.struct(*names).alias("old"))
+    new = chg.groupBy(key).agg(latest("rowkind", *cols).alias("new"))
+    touched = F.col("new").isNotNull()
+    values = dict(zip(names, ["__o0", "__o1", *cols], strict=True))
+    return (
+        old.join(new, key, "full_outer")
+        .where(~touched | is_add("new.rowkind"))
+        .select(
+            key,
+            *[F.when(touched, F.col(f"new.{v}")).otherwise(F.col(f"old.{c}")).alias(c) for c, v in values.items()],
+            F.when(touched, F.when(F.col("old").isNull(), "inserted").otherwise("updated")).alias("change"),
+        )
+    )
+
+
 def first_row(chg: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
     """First-row merge: the earliest add per key wins and later changes are ignored."""
     win = earliest(*cols).alias("w")

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from tidemark.operators import feeds, history, merge
 from tidemark.operators.changes import distinct_changes, is_add, quarantine, valid_changes
 from tidemark.session import run_folder
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import read_table, stream_table
+from tidemark.streaming.tables import copy_stream, read_loads, read_refined, refine_stream
 
 KEY = "account_id"
 # Every payload column of the account table, in table order.
@@ -35,7 +36,7 @@ SNAPSHOTS_MIN, SNAPSHOTS_MAX, SNAPSHOT_AGE_SECONDS = 3, 5, 300
 COMPACTION_EVERY = 3
 
 # Shared by the result SQL: the distinct valid change rows.
-_VALID_SQL = """
+VALID_ROWS_SQL = """
 WITH v AS (
   SELECT DISTINCT * FROM account_changes
   WHERE account_id IS NOT NULL AND rowkind IN ('+I', '-U', '+U', '-D')
@@ -67,7 +68,7 @@ def merge_last_row(spark: SparkSession, root: str) -> DataFrame:
     return merge.last_row(changes(spark, root), KEY, PAYLOAD)
 
 
-MERGE_LAST_ROW_SQL = _VALID_SQL + _LAST_SQL + f"SELECT account_id, _commit, _seq, {', '.join(PAYLOAD)} FROM last"
+MERGE_LAST_ROW_SQL = VALID_ROWS_SQL + _LAST_SQL + f"SELECT account_id, _commit, _seq, {', '.join(PAYLOAD)} FROM last"
 
 
 def merge_first_row(spark: SparkSession, root: str) -> DataFrame:
@@ -75,7 +76,7 @@ def merge_first_row(spark: SparkSession, root: str) -> DataFrame:
     return merge.first_row(changes(spark, root), KEY, PAYLOAD)
 
 
-MERGE_FIRST_ROW_SQL = _VALID_SQL + f"""
+MERGE_FIRST_ROW_SQL = VALID_ROWS_SQL + f"""
 SELECT account_id, _commit, _seq, {', '.join(PAYLOAD)} FROM (
   SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY _commit, _seq) AS rn
   FROM v WHERE rowkind IN ('+I', '+U')
@@ -90,7 +91,7 @@ def merge_partial_update(spark: SparkSession, root: str) -> DataFrame:
     return merge.partial_update(changes(spark, root), KEY, PARTIAL_COLS)
 
 
-MERGE_PARTIAL_UPDATE_SQL = _VALID_SQL + "SELECT account_id, " + ", ".join(
+MERGE_PARTIAL_UPDATE_SQL = VALID_ROWS_SQL + "SELECT account_id, " + ", ".join(
     f"arg_max({c}, (_commit, _seq)) FILTER (WHERE {c} IS NOT NULL) AS {c}" for c in PARTIAL_COLS
 ) + " FROM v WHERE rowkind IN ('+I', '+U') GROUP BY account_id"
 
@@ -102,7 +103,7 @@ def merge_sequence_groups(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-MERGE_SEQUENCE_GROUPS_SQL = _VALID_SQL + """
+MERGE_SEQUENCE_GROUPS_SQL = VALID_ROWS_SQL + """
 , a AS (SELECT * FROM v WHERE rowkind IN ('+I', '+U'))
 , g1 AS (SELECT account_id, holder, sg_1 FROM (
     SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY sg_1 DESC, _commit DESC, _seq DESC) rn
@@ -129,7 +130,7 @@ def merge_aggregate_max_sum(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-MERGE_AGGREGATE_MAX_SUM_SQL = _VALID_SQL + """
+MERGE_AGGREGATE_MAX_SUM_SQL = VALID_ROWS_SQL + """
 SELECT account_id, max(salary) AS salary, CAST(sum(sum_cnt) AS BIGINT) AS sum_cnt,
   arg_max(holder, (_commit, _seq)) FILTER (WHERE holder IS NOT NULL) AS holder,
   arg_max(dept, (_commit, _seq)) FILTER (WHERE dept IS NOT NULL) AS dept,
@@ -144,7 +145,7 @@ def merge_retracting_sum(spark: SparkSession, root: str) -> DataFrame:
     return merge.retracting_sum(changes(spark, root), KEY, "income")
 
 
-MERGE_RETRACTING_SUM_SQL = _VALID_SQL + """
+MERGE_RETRACTING_SUM_SQL = VALID_ROWS_SQL + """
 SELECT account_id,
   coalesce(sum(CASE WHEN rowkind IN ('+I', '+U') THEN income ELSE -income END), 0.0) AS income_sum,
   CAST(sum(CASE WHEN rowkind IN ('+I', '+U') THEN 1 ELSE -1 END) AS BIGINT) AS change_cnt
@@ -157,7 +158,7 @@ def count_live_accounts(spark: SparkSession, root: str) -> DataFrame:
     return merge.last_row(changes(spark, root), KEY, []).agg(F.count(F.lit(1)).alias("live_accounts"))
 
 
-COUNT_LIVE_ACCOUNTS_SQL = _VALID_SQL + _LAST_SQL + "SELECT CAST(count(*) AS BIGINT) AS live_accounts FROM last"
+COUNT_LIVE_ACCOUNTS_SQL = VALID_ROWS_SQL + _LAST_SQL + "SELECT CAST(count(*) AS BIGINT) AS live_accounts FROM last"
 
 
 def live_income_by_dept(spark: SparkSession, root: str) -> DataFrame:
@@ -166,7 +167,7 @@ def live_income_by_dept(spark: SparkSession, root: str) -> DataFrame:
     return live.groupBy("dept").agg(F.count(F.lit(1)).alias("n_accounts"), F.sum("income").alias("income_sum"))
 
 
-LIVE_INCOME_BY_DEPT_SQL = _VALID_SQL + _LAST_SQL + """
+LIVE_INCOME_BY_DEPT_SQL = VALID_ROWS_SQL + _LAST_SQL + """
 SELECT dept, CAST(count(*) AS BIGINT) AS n_accounts, sum(income) AS income_sum FROM last GROUP BY dept
 """
 
@@ -182,7 +183,7 @@ def live_count_per_commit(spark: SparkSession, root: str) -> DataFrame:
     return per_commit.select("_commit", F.sum("d").over(run).cast("bigint").alias("live_accounts"))
 
 
-LIVE_COUNT_PER_COMMIT_SQL = _VALID_SQL + """
+LIVE_COUNT_PER_COMMIT_SQL = VALID_ROWS_SQL + """
 , c AS (SELECT DISTINCT _commit FROM v)
 , lastc AS (
   SELECT account_id, _commit, rowkind FROM (
@@ -205,7 +206,7 @@ def audit_log(spark: SparkSession, root: str) -> DataFrame:
     return _distinct(spark, root).select("rowkind", KEY, "_commit", "_seq", *FEED_COLS)
 
 
-AUDIT_LOG_SQL = _VALID_SQL + f"SELECT rowkind, account_id, _commit, _seq, {', '.join(FEED_COLS)} FROM v"
+AUDIT_LOG_SQL = VALID_ROWS_SQL + f"SELECT rowkind, account_id, _commit, _seq, {', '.join(FEED_COLS)} FROM v"
 
 
 def audit_non_inserts(spark: SparkSession, root: str) -> DataFrame:
@@ -228,7 +229,7 @@ def audit_count_by_key(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-AUDIT_COUNT_BY_KEY_SQL = _VALID_SQL + """
+AUDIT_COUNT_BY_KEY_SQL = VALID_ROWS_SQL + """
 SELECT account_id, CAST(count(*) AS BIGINT) AS cnt FROM v GROUP BY account_id ORDER BY cnt DESC, account_id
 """
 
@@ -241,7 +242,7 @@ def feed_net_changes(spark: SparkSession, root: str) -> DataFrame:
     return feeds.net_changes(changes(spark, root), KEY, FEED_COLS)
 
 
-FEED_NET_CHANGES_SQL = _VALID_SQL + f"""
+FEED_NET_CHANGES_SQL = VALID_ROWS_SQL + f"""
 SELECT account_id, _commit, _seq, CASE WHEN rowkind IN ('+I', '+U') THEN '+U' ELSE '-D' END AS rowkind,
   {', '.join(FEED_COLS)}
 FROM (SELECT *, row_number() OVER (PARTITION BY account_id, _commit ORDER BY _seq DESC) rn FROM v) t WHERE rn = 1
@@ -253,7 +254,7 @@ def feed_input_passthrough(spark: SparkSession, root: str) -> DataFrame:
     return feeds.input_passthrough(changes(spark, root), [KEY, *FEED_COLS])
 
 
-FEED_INPUT_PASSTHROUGH_SQL = _VALID_SQL + f"SELECT _seq, _commit, rowkind, account_id, {', '.join(FEED_COLS)} FROM v"
+FEED_INPUT_PASSTHROUGH_SQL = VALID_ROWS_SQL + f"SELECT _seq, _commit, rowkind, account_id, {', '.join(FEED_COLS)} FROM v"
 
 
 def feed_lookup_last_row(spark: SparkSession, root: str) -> DataFrame:
@@ -263,7 +264,7 @@ def feed_lookup_last_row(spark: SparkSession, root: str) -> DataFrame:
 
 _COLS = ", ".join(FEED_COLS)
 _PREV = ", ".join(f"p_{c}" for c in FEED_COLS)
-FEED_LOOKUP_LAST_ROW_SQL = _VALID_SQL + f"""
+FEED_LOOKUP_LAST_ROW_SQL = VALID_ROWS_SQL + f"""
 , lc AS (
   SELECT account_id, _commit, rowkind IN ('+I', '+U') AS present, {_COLS} FROM (
     SELECT *, row_number() OVER (PARTITION BY account_id, _commit ORDER BY _seq DESC) rn FROM v) t WHERE rn = 1)
@@ -283,7 +284,7 @@ def feed_lookup_first_row(spark: SparkSession, root: str) -> DataFrame:
     return feeds.lookup_first_row(changes(spark, root), KEY, FEED_COLS)
 
 
-FEED_LOOKUP_FIRST_ROW_SQL = _VALID_SQL + f"""
+FEED_LOOKUP_FIRST_ROW_SQL = VALID_ROWS_SQL + f"""
 SELECT account_id, _commit, '+I' AS rowkind, {_COLS} FROM (
   SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY _commit, _seq) rn
   FROM v WHERE rowkind IN ('+I', '+U')) t WHERE rn = 1
@@ -299,7 +300,7 @@ _PARTIAL_STATE = ", ".join(
     f"(SELECT arg_max(x.{c}, (x._commit, x._seq)) FROM a x WHERE x.account_id = k.account_id AND x._commit <= k._commit AND x.{c} IS NOT NULL) AS {c}"
     for c in FEED_COLS
 )
-FEED_LOOKUP_PARTIAL_UPDATE_SQL = _VALID_SQL + f"""
+FEED_LOOKUP_PARTIAL_UPDATE_SQL = VALID_ROWS_SQL + f"""
 , a AS (SELECT * FROM v WHERE rowkind IN ('+I', '+U'))
 , k AS (SELECT DISTINCT account_id, _commit FROM a)
 , s AS (SELECT k.account_id, k._commit, {_PARTIAL_STATE} FROM k)
@@ -333,7 +334,7 @@ _AGG_STATE = ", ".join(
 )
 _ACOLS = ", ".join(AGG_COLS)
 _APREV = ", ".join(f"p_{c}" for c in AGG_COLS)
-FEED_LOOKUP_AGGREGATE_SQL = _VALID_SQL + f"""
+FEED_LOOKUP_AGGREGATE_SQL = VALID_ROWS_SQL + f"""
 , a AS (SELECT * FROM v WHERE rowkind IN ('+I', '+U'))
 , k AS (SELECT DISTINCT account_id, _commit FROM a)
 , s AS (SELECT k.account_id, k._commit, {_AGG_STATE} FROM k)
@@ -352,7 +353,7 @@ def feed_full_compaction(spark: SparkSession, root: str) -> DataFrame:
     return feeds.full_compaction(chg, KEY, int(last), COMPACTION_EVERY, "income")
 
 
-FEED_FULL_COMPACTION_SQL = _VALID_SQL + """
+FEED_FULL_COMPACTION_SQL = VALID_ROWS_SQL + """
 , w AS (
   SELECT account_id, CAST(ceil(_commit / 3.0) AS BIGINT) AS compaction_window,
     coalesce(sum(CASE WHEN rowkind IN ('+I', '+U') THEN income ELSE -income END), 0.0) AS s,
@@ -414,7 +415,7 @@ _TAGS_SQL = """
   SELECT strftime(h, '%Y-%m-%d %H') AS tag_name, _commit, _commit_time FROM (
     SELECT *, row_number() OVER (PARTITION BY h ORDER BY _commit) rn FROM th) t WHERE rn = 1)
 """
-HOURLY_AUTO_TAGS_SQL = _VALID_SQL + _TAGS_SQL + "SELECT tag_name, _commit, _commit_time FROM tags"
+HOURLY_AUTO_TAGS_SQL = VALID_ROWS_SQL + _TAGS_SQL + "SELECT tag_name, _commit, _commit_time FROM tags"
 
 
 def tag_list(spark: SparkSession, root: str) -> DataFrame:
@@ -423,7 +424,7 @@ def tag_list(spark: SparkSession, root: str) -> DataFrame:
     return tags(spark, root).join(snaps, "_commit").select("tag_name", "_commit", "_commit_time", "total_rows").orderBy("_commit_time")
 
 
-TAG_LIST_SQL = _VALID_SQL + _TAGS_SQL + """
+TAG_LIST_SQL = VALID_ROWS_SQL + _TAGS_SQL + """
 SELECT tag_name, _commit, _commit_time, (SELECT CAST(count(*) AS BIGINT) FROM v WHERE v._commit <= tags._commit) AS total_rows
 FROM tags ORDER BY _commit_time
 """
@@ -434,7 +435,7 @@ def tag_retention(spark: SparkSession, root: str) -> DataFrame:
     return history.tag_retention(tags(spark, root), TAGS_KEPT)
 
 
-TAG_RETENTION_SQL = _VALID_SQL + _TAGS_SQL + f"SELECT tag_name, _commit, _commit_time FROM tags ORDER BY _commit DESC LIMIT {TAGS_KEPT}"
+TAG_RETENTION_SQL = VALID_ROWS_SQL + _TAGS_SQL + f"SELECT tag_name, _commit, _commit_time FROM tags ORDER BY _commit DESC LIMIT {TAGS_KEPT}"
 
 
 def version_as_of_tag(spark: SparkSession, root: str) -> DataFrame:
@@ -458,7 +459,7 @@ def snapshot_list(spark: SparkSession, root: str) -> DataFrame:
     return history.snapshot_list(_distinct(spark, root))
 
 
-SNAPSHOT_LIST_SQL = _VALID_SQL + """
+SNAPSHOT_LIST_SQL = VALID_ROWS_SQL + """
 SELECT _commit, max(_commit_time) AS _commit_time, CAST(count(*) AS BIGINT) AS delta_rows,
   CAST(count(*) FILTER (WHERE rowkind IN ('+I', '+U')) AS BIGINT) AS adds,
   CAST(count(*) FILTER (WHERE rowkind IN ('-U', '-D')) AS BIGINT) AS retractions,
@@ -473,7 +474,7 @@ def snapshot_retention(spark: SparkSession, root: str) -> DataFrame:
     return history.snapshot_retention(commits, SNAPSHOTS_MIN, SNAPSHOTS_MAX, SNAPSHOT_AGE_SECONDS)
 
 
-SNAPSHOT_RETENTION_SQL = _VALID_SQL + """
+SNAPSHOT_RETENTION_SQL = VALID_ROWS_SQL + """
 , cl AS (SELECT _commit, max(_commit_time) AS _commit_time FROM v GROUP BY _commit)
 , r AS (SELECT *, CAST(row_number() OVER (ORDER BY _commit DESC) AS BIGINT) AS newest_rank FROM cl)
 SELECT _commit, _commit_time, newest_rank,
@@ -521,7 +522,7 @@ def hourly_incremental_export(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(schema).parquet(out).select("tag_name", KEY, "rowkind", *FEED_COLS)
 
 
-HOURLY_INCREMENTAL_EXPORT_SQL = _VALID_SQL + _TAGS_SQL + f"""
+HOURLY_INCREMENTAL_EXPORT_SQL = VALID_ROWS_SQL + _TAGS_SQL + f"""
 , sp AS (SELECT tag_name, _commit AS ct, coalesce(lag(_commit) OVER (ORDER BY _commit), 0) AS cp FROM tags)
 SELECT tag_name, account_id, CASE WHEN rowkind IN ('+I', '+U') THEN '+U' ELSE '-D' END AS rowkind, {_COLS} FROM (
   SELECT sp.tag_name, v.*, row_number() OVER (PARTITION BY sp.tag_name, v.account_id ORDER BY v._commit DESC, v._seq DESC) rn
@@ -541,7 +542,7 @@ def account_validity_periods(spark: SparkSession, root: str) -> DataFrame:
     return states.select(KEY, F.col("_commit").alias("valid_from"), "valid_to", *[f"w.{c}" for c in FEED_COLS])
 
 
-ACCOUNT_VALIDITY_PERIODS_SQL = _VALID_SQL + f"""
+ACCOUNT_VALIDITY_PERIODS_SQL = VALID_ROWS_SQL + f"""
 , d AS (SELECT *, row_number() OVER (PARTITION BY account_id, _commit ORDER BY _seq DESC) AS rn FROM v)
 , s AS (SELECT *, lead(_commit) OVER (PARTITION BY account_id ORDER BY _commit) AS valid_to FROM d WHERE rn = 1)
 SELECT account_id, _commit AS valid_from, valid_to, {', '.join(FEED_COLS)} FROM s WHERE rowkind IN ('+I', '+U')
@@ -598,12 +599,20 @@ SELECT account_id, CAST({REPLAY_FROM} AS BIGINT), '+I', {_COLS} FROM (
 )
 
 
+def changes_since(chg: DataFrame, commit: int) -> DataFrame:
+    """Changes from ``commit`` on, inclusive, with the columns that consumers replay; batch or stream."""
+    return chg.where(F.col("_commit") >= commit).select("_seq", "_commit", "rowkind", KEY, *FEED_COLS)
+
+
 def replay_from_commit(spark: SparkSession, root: str) -> DataFrame:
-    """Every distinct valid change from commit 4000 on, inclusive."""
-    return distinct_changes(changes(spark, root).where(F.col("_commit") >= REPLAY_FROM)).select("_seq", "_commit", "rowkind", KEY, *FEED_COLS)
+    """Every distinct valid change from commit 4000 on, inclusive, copied from a stream of the table."""
+    out = run_folder(spark, "replay_from_commit")
+    later = changes_since(valid_changes(stream_table(spark, root, "account_changes"), KEY), REPLAY_FROM)
+    copy_stream(spark, later, f"{out}/copy", f"{out}/checkpoint")
+    return read_loads(spark, f"{out}/copy", later.schema).select(later.columns)
 
 
-REPLAY_FROM_COMMIT_SQL = _VALID_SQL + f"SELECT _seq, _commit, rowkind, account_id, {_COLS} FROM v WHERE _commit >= {REPLAY_FROM}"
+REPLAY_FROM_COMMIT_SQL = VALID_ROWS_SQL + f"SELECT _seq, _commit, rowkind, account_id, {_COLS} FROM v WHERE _commit >= {REPLAY_FROM}"
 
 
 DWD_COLUMNS = ["account_id", "rowkind", "_commit", "_seq", "holder", "dept", "income", "sum_cnt"]
@@ -618,7 +627,6 @@ def ods_to_dwd_stream(spark: SparkSession, root: str) -> DataFrame:
     from pyspark.sql import types as T
 
     from tidemark.schemas import ACCOUNT_CHANGES
-    from tidemark.streaming.tables import read_refined, refine_stream
 
     out = run_folder(spark, "ods_to_dwd_stream")
     ingest(spark, read_table(spark, root, "account_changes"), f"{out}/ods", f"{out}/ods_quarantine")
@@ -629,4 +637,4 @@ def ods_to_dwd_stream(spark: SparkSession, root: str) -> DataFrame:
     return read_refined(spark, f"{out}/dwd", schema, ["account_id", "_commit", "_seq"])
 
 
-ODS_TO_DWD_STREAM_SQL = _VALID_SQL + "SELECT account_id, rowkind, _commit, _seq, holder, dept, income, CAST(sum_cnt AS BIGINT) AS sum_cnt FROM v"
+ODS_TO_DWD_STREAM_SQL = VALID_ROWS_SQL + "SELECT account_id, rowkind, _commit, _seq, holder, dept, income, CAST(sum_cnt AS BIGINT) AS sum_cnt FROM v"

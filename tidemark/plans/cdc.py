@@ -53,3 +53,25 @@ def cdc_route_by_table(spark: SparkSession, root: str) -> DataFrame:
     routed.write.mode("overwrite").partitionBy("source_table").parquet(f"{out}/routed")
     schema = "log_offset bigint, op string, payload string, source_table string"
     return spark.read.schema(schema).parquet(f"{out}/routed").select("source_table", "log_offset", "op", "payload")
+
+
+def stock_weight_by_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """What each warehouse holds now: stock rows, pieces, total weight and rows of unknown products.
+
+    Stock is summed per warehouse and product before it meets the products, so neither a large
+    warehouse nor a common product gathers its rows in one task.
+    """
+    held = cdc_stock_mirror(spark, root).groupBy("warehouse", "product_id")
+    held = held.agg(F.count("*").alias("n"), F.sum("qty").alias("qty"))
+    products = cdc_products_mirror(spark, root).select(F.col("id").alias("product_id"), "weight", F.lit(True).alias("known"))
+    weight = F.col("qty").cast("decimal(19,0)") * F.col("weight")
+    return (
+        held.join(products, "product_id", "left")
+        .groupBy("warehouse")
+        .agg(
+            F.sum("n").alias("stock_rows"),
+            F.sum("qty").alias("pieces"),
+            F.sum(weight).cast("decimal(38,3)").alias("total_weight"),
+            F.sum(F.when(F.col("known").isNull(), F.col("n")).otherwise(0)).alias("unknown_products"),
+        )
+    )
