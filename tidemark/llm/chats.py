@@ -50,6 +50,7 @@ class Flattener:
     def __init__(self, turn: int, patch: int = 28, audio_rate: float = 25.0, page_tokens: int = 1024):
         self.turn, self.patch, self.audio_rate, self.page_tokens = turn, patch, audio_rate, page_tokens
         self.pieces: list[str] = []
+        self.said: list[str] = []  # text since the last attachment
         self.attachments: list[Attachment] = []
 
     def visit(self, part: Mapping[str, Any]) -> None:
@@ -57,7 +58,7 @@ class Flattener:
         getattr(self, f"visit_{part['kind'] or 'text'}")(part)
 
     def visit_text(self, part: Mapping[str, Any]) -> None:
-        self.pieces.append(escape(part["text"] or ""))
+        self.said.append(part["text"] or "")
 
     def visit_image(self, part: Mapping[str, Any]) -> None:
         self._attach(part, ceil((part["width"] or 0) / self.patch) * ceil((part["height"] or 0) / self.patch))
@@ -68,8 +69,18 @@ class Flattener:
     def visit_document(self, part: Mapping[str, Any]) -> None:
         self._attach(part, (part["pages"] or 0) * self.page_tokens)
 
+    def text(self) -> str:
+        """All parts visited so far, as they stand in the training text."""
+        self.pieces.append(self._said())
+        return "".join(self.pieces)
+
+    def _said(self) -> str:
+        """Neighbouring texts are escaped as one: a control string may be split over them."""
+        joined, self.said = "".join(self.said), []
+        return escape(joined)
+
     def _attach(self, part: Mapping[str, Any], n_tokens: int) -> None:
-        self.pieces.append(PLACEHOLDERS[part["kind"]])
+        self.pieces += [self._said(), PLACEHOLDERS[part["kind"]]]
         self.attachments.append(Attachment(self.turn, part["kind"], part["ref"], n_tokens))
 
 
@@ -83,7 +94,7 @@ def format_chat(turns: Sequence[tuple[str | None, Sequence[Mapping[str, Any]]]])
         flat = Flattener(number)
         for part in parts:
             flat.visit(part)
-        head, text = f"{TURN}{escape(role or '')}{TEXT}", "".join(flat.pieces)
+        head, text = f"{TURN}{escape(role or '')}{TEXT}", flat.text()
         at += len(head)
         if role == LEARNED_ROLE:
             learned.append((at, at + len(text)))
