@@ -2,15 +2,16 @@
 
 A document is described by two histograms: the share of its characters in each class
 (lower case, upper case, digits, punctuation, symbols, white space) and the share of its words
-that are each of the languages' most common words. Every language's reference is the mean
-histogram of its documents that pass the base rules. A document is rejected when its
-Jensen-Shannon distance from every reference exceeds a limit; a text too short for a histogram
-to mean anything is not judged by that histogram.
+that are each of the languages' most common words. The reference of a language with listed
+common words is the mean histogram of its documents that pass the base rules. A document is
+rejected when its Jensen-Shannon distance from its language's reference exceeds a limit, or from
+every reference if its language has none; a text too short for a histogram to mean anything is not
+judged by that histogram.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -32,7 +33,7 @@ MAX_REPEAT_PERCENT = 50
 #: Characters and words from which on a histogram is judged.
 MIN_CLASS_CHARS = 200
 MIN_COMMON_WORDS = 100
-#: Greatest distance (0 to 1) from the nearest language reference.
+#: Greatest distance (0 to 1) from the language's reference.
 MAX_CLASS_DISTANCE = 0.25
 MAX_WORD_DISTANCE = 0.29
 
@@ -140,11 +141,11 @@ def measure(
     )
 
 
-def references(measured: DataFrame) -> DataFrame:
-    """Mean histograms of each language over all of its documents that pass the base rules."""
+def references(measured: DataFrame, languages: Collection[str] = tuple(COMMON_WORDS)) -> DataFrame:
+    """Mean histograms of each of ``languages`` over all of its documents that pass the base rules."""
     means = []
     for name in ("classes", "commons"):
-        parts = measured.where(~F.col("base_failed") & F.col("lang").isNotNull()).select(
+        parts = measured.where(~F.col("base_failed") & F.col("lang").isin(*languages)).select(
             "lang", F.posexplode(name).alias("at", "share")
         )
         by_class = parts.groupBy("lang", "at").agg(F.avg("share").alias("share"))
@@ -156,16 +157,23 @@ def references(measured: DataFrame) -> DataFrame:
     return means[0].join(means[1], "lang")
 
 
-def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+def quality_rules(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    lang_col: str = "lang",
+    common_words: Mapping[str, Sequence[str]] = COMMON_WORDS,
+) -> DataFrame:
     """One verdict per document: the base counts, ``base_failed``, both distances and ``kept``.
 
     A null or empty text has zero counts and fails the base rules. Repeated rows are judged one
-    by one. A null or rare language does no harm: each document is held against the nearest of
-    all references. Where no document passes the base rules there are no references, and the
-    distances are null and reject nothing.
+    by one. Only languages in ``common_words`` have references, so that odd texts can't set a
+    standard of their own under a new tag. A document whose language is null or has no reference is
+    held against the nearest one; to judge a further language by its own, list its common words.
+    Without any reference the distances are null and reject nothing.
     """
     spark = docs.sparkSession
-    measured = measure(docs, id_col, text_col, lang_col).withColumn(
+    measured = measure(docs, id_col, text_col, lang_col, common_words).withColumn(
         "base_failed",
         (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")),
     )
@@ -173,12 +181,16 @@ def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     at = run_folder(spark, "quality_measures")
     measured.write.parquet(at)
     measured = spark.read.parquet(at)
-    known = references(measured).agg(F.collect_list(F.struct("classes", "commons")).alias("known"))
+    known = references(measured, common_words).agg(
+        F.collect_list(F.struct(F.col("lang").alias("of"), "classes", "commons")).alias("known")
+    )
+    own = F.filter("known", lambda r: r["of"] == F.col("lang"))
+    held = F.when(F.size(own) > 0, own).otherwise(F.col("known"))
 
     def nearest(name: str) -> Column:
-        return F.array_min(F.transform("known", lambda r: distance(F.col(name), r[name])))
+        return F.array_min(F.transform("held", lambda r: distance(F.col(name), r[name])))
 
-    judged = measured.crossJoin(F.broadcast(known)).withColumns(
+    judged = measured.crossJoin(F.broadcast(known)).withColumn("held", held).withColumns(
         {"class_distance": nearest("classes"), "word_distance": nearest("commons")}
     )
     far = ((F.col("n_chars") >= MIN_CLASS_CHARS) & (F.col("class_distance") > MAX_CLASS_DISTANCE)) | (
