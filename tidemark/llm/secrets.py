@@ -2,14 +2,16 @@
 
 A byte-pair vocabulary covers words, names and code in few tokens. Keys and passwords made at
 random fall apart into short ones, so a low number of characters per token exposes them where no
-pattern knows their form. Digests, identifiers, numbers and addresses are just as random but no
-secrets, and are left out of this test.
+pattern knows their form. Digests, identifiers and numbers are just as random but no secrets, and
+are left out of this test. Dots and @ separate strings, as in signed tokens and host names. A slash
+may belong to a key or separate the parts of a path, so both readings are tried.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import islice, takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,7 +27,11 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 
 #: Strings long enough to be a key, judged by their characters per token.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=.@-])[A-Za-z0-9+/_=-]{20,}(?![A-Za-z0-9+/_=@-]|\.\w)")
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+PATH_PART = re.compile(r"[^/]{20,}")
+#: Beside a dot or @, two slashes in front or a plain word or number between slashes show a path.
+PATH_WORD = re.compile(r"^//|(?:^|/)(?:[a-z]{2,}|[0-9]{2,})(?:/|$)")
+JOINED = re.compile(r"@|\.\w")
 MAX_CHARS_PER_TOKEN = 2.2
 #: Characters of a candidate that are encoded at once; longer ones are judged part by part.
 PART = 4096
@@ -49,6 +55,21 @@ def is_random(candidate: str, vocabulary: str) -> bool:
     return len(candidate) < MAX_CHARS_PER_TOKEN * tokens
 
 
+def _overlaps(taken: list[Span], at: int, start: int, end: int) -> bool:
+    """Whether a span of ``taken``, sorted and read from ``at`` on, shares a character with ``start`` to ``end``."""
+    return any(s[2] > start for s in takewhile(lambda s: s[0] < end, islice(taken, at, None)))
+
+
+def _readings(text: str, m: re.Match[str]) -> Iterator[list[tuple[int, int]]]:
+    """What a candidate may consist of: one string, or else the long parts of a path."""
+    start, end = m.span()
+    joined = text[max(start - 1, 0) : start] in (".", "@") or JOINED.match(text, end)
+    if "/" not in m[0] or not joined or not PATH_WORD.search(m[0]):
+        yield [(start, end)]
+    if "/" in m[0] and not KNOWN.fullmatch(m[0]):
+        yield [(start + p.start(), start + p.end()) for p in PATH_PART.finditer(m[0])]
+
+
 def secret_spans(text: str, vocabulary: str) -> list[Span]:
     """``(start, kind, end)`` of every secret in order; ``kind`` indexes ``KINDS``.
 
@@ -61,9 +82,12 @@ def secret_spans(text: str, vocabulary: str) -> list[Span]:
     for m in CANDIDATE.finditer(text):
         while at < len(taken) and taken[at][2] <= m.start():
             at += 1
-        overlaps = at < len(taken) and taken[at][0] < m.end()
-        if not overlaps and is_random(m[0], vocabulary):
-            found.append((m.start(), 3, m.end()))
+        for spans in _readings(text, m):
+            free = [(s, e) for s, e in spans if not _overlaps(taken, at, s, e)]
+            new = [(s, 3, e) for s, e in free if is_random(text[s:e], vocabulary)]
+            if new:
+                found += new
+                break
     return sorted(found)
 
 
