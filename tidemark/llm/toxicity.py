@@ -1,7 +1,8 @@
 """Toxicity scores from a small bidirectional gated recurrent network.
 
 A word enters as the sum of a word embedding and the mean embedding of its character trigrams,
-so misspelt and unseen words still say something. Both directions read a window of words; an
+so misspelt and unseen words still say something. Long words, such as whole texts in scripts
+without blanks, enter piece by piece. Both directions read a window of words; an
 attention layer weighs their states and one output scores the window. A document's score is
 that of its worst window, over all overlapping windows of the whole text. The network is trained
 with numpy on a bounded sample of labelled documents.
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator, Sequence
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +27,10 @@ WORD_ROWS, CHAR_ROWS = 1 << 15, 1 << 12
 #: Labelled documents of each class that are learned from, at most.
 SAMPLE = 2500
 EPOCHS, BATCH, RATE = 8, 128, 0.01
-#: Words scored at once.
-TOGETHER = 1 << 16
+#: Words scored at once, and embedded at once.
+TOGETHER, BLOCK = 1 << 16, 1 << 14
+#: Letters of a word; longer ones are cut into several.
+LETTERS = 64
 
 Weights = dict[str, np.ndarray]
 
@@ -36,16 +40,18 @@ def plain(word: str) -> str:
     return word.strip(" \n.,;:!?\"'()[]*#$%&|-_").lower()
 
 
+def pieces(word: str) -> list[str]:
+    """A plain word as it enters the windows: whole, or as consecutive pieces if it is long."""
+    return [word[i : i + LETTERS] for i in range(0, len(word), LETTERS)] or [word]
+
+
 def word_row(word: str) -> int:
     return zlib.crc32(word.encode("utf-8", "surrogatepass")) % WORD_ROWS
 
 
 def char_rows(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Embedding rows of all character trigrams, and how many each word has (one at least).
-
-    The embedding of a word is that of its first 64 letters; longer ones are no words.
-    """
-    framed = [f"<{w[:64] or ' '}>" for w in words]
+    """Embedding rows of all character trigrams, and how many each word has (one at least)."""
+    framed = [f"<{w or ' '}>" for w in words]
     letters = np.frombuffer("".join(framed).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
     sizes = np.fromiter(map(len, framed), np.int64, len(framed))
     rows = (letters[:-2] * 961 + letters[1:-1] * 31 + letters[2:]) % CHAR_ROWS
@@ -140,8 +146,12 @@ def _windows(n: int) -> range | list[int]:
 
 def embed(w: Weights, words: np.ndarray, chars: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Input vectors of words, given their embedding rows and ``sizes`` character rows each."""
-    mean = np.add.reduceat(w["chars"][chars], np.cumsum(sizes) - sizes) / sizes[:, None].astype(np.float32)
-    return w["words"][words] + mean
+    x, ends = w["words"][words], np.cumsum(sizes)
+    for b in range(0, len(words), BLOCK):
+        own, end = sizes[b : b + BLOCK], ends[b : b + BLOCK]
+        first = end[0] - own[0]
+        x[b : b + BLOCK] += np.add.reduceat(w["chars"][chars[first : end[-1]]], end - own - first) / own[:, None].astype(np.float32)
+    return x
 
 
 class Inputs:
@@ -149,7 +159,9 @@ class Inputs:
 
     def __init__(self, texts: Sequence[str]):
         number: dict[str, int] = {"": 0}  # also the place after a text's end
-        self.texts = [np.array([number.setdefault(plain(w), len(number)) for w in t.split()], np.int64) for t in texts]
+        self.texts = [
+            np.array([number.setdefault(p, len(number)) for w in t.split() for p in pieces(plain(w))], np.int64) for t in texts
+        ]
         self.word = np.array([word_row(w) for w in number], np.int64)
         self.chars, self.sizes = char_rows(list(number))
         self.starts = np.cumsum(self.sizes) - self.sizes
@@ -247,11 +259,13 @@ class Scorer:
     def project(self, texts: list[str]) -> list[bytes]:
         if not texts:
             return []
-        own = [plain(t) for t in texts]
+        parts = [pieces(plain(t)) for t in texts]
+        own = [p for ps in parts for p in ps]
         x = embed(self.w, np.array([word_row(t) for t in own], np.int64), *char_rows(own))
         ready = np.concatenate([x @ self.w[f"in_{s}"] + self.w[f"bias_{s}"] for s in "fb"], axis=1).astype(np.float32)
         joined, step = ready.tobytes(), 4 * ready.shape[1]
-        return [joined[i : i + step] for i in range(0, len(joined), step)]
+        ends = [step * n for n in accumulate(map(len, parts))]
+        return [joined[i:k] for i, k in zip([0, *ends], ends)]
 
     def scores(self, texts: Iterator[str | None]) -> Iterator[float]:
         # One blank between words and none of the characters that mark cuts.
