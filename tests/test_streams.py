@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 
-import pandas as pd
 import pyarrow.parquet as pq
 
 from tests.conftest import assert_same_rows, duck, rows_of, spark_rows
@@ -42,10 +41,19 @@ def test_remember_last_keeps_latest_upper_record_per_city(spark):
     folder = f"{out}/in"
     df.write.parquet(folder)
     people = spark.readStream.schema(jobs.PERSON).parquet(folder)
-    result = jobs.remember_last_upper_city(people)
+    result = jobs.upper_city(people)
     drain(to_files(result, f"{out}/data", f"{out}/cp"))
     got = read_sink(spark, f"{out}/data", result.schema).orderBy("feed_id").collect()
     assert [r["city"] for r in got] == ["OSLO", "BERGEN", "OSLO", "OSLO", None]
+    streams.keep_last_upper_city(people, out)
+    # Made-up later records: one of them older by number, one without an age.
+    more = [(0, 16, "late", 20, "Bergen", None, "20261002"), (6, 17, "ada", None, "oslo", None, "20261002")]
+    spark.createDataFrame(more, jobs.PERSON).write.mode("append").parquet(folder)
+    streams.keep_last_upper_city(people, out)
+    last = {r.orig_city: tuple(r.person)[:5] for r in streams.read_last_upper_city(spark, out).collect()}
+    assert last == {
+        "Oslo": (4, 14, "pavel", 52, "OSLO"), "Bergen": (2, 12, "tomas", 31, "BERGEN"), "oslo": (6, 17, "ada", None, "OSLO"),
+    }
 
 
 def test_prefix_values_with_timers(spark, odd):
@@ -129,18 +137,8 @@ def test_refreshed_table_is_the_current_state_and_stays_so(spark, odd):
     assert_same_rows(again.drop("change"), want)
 
 
-def test_stored_record_keeps_its_age_beside_a_missing_one():
-    class Stored:
-        exists = False
-
-        def update(self, value):
-            self.value = value
-
-    # Made-up records of one city; the missing age makes pandas hold the other one as a float.
-    rows = pd.DataFrame(
-        {"feed_id": [1, 2], "id": [5, 6], "name": ["a", "b"], "age": [None, 20.0], "orig_city": "x", "city_upper": "X",
-         "create_time": pd.Timestamp("2026-10-01"), "dt": "20261001"}
-    )
-    state = Stored()
-    list(jobs._remember_last(("x",), iter([rows]), state))
-    assert state.value[:5] == (2, 6, "b", 20, "X") and isinstance(state.value[3], int)
+def test_stored_record_keeps_its_age_beside_a_missing_one(spark):
+    # Made-up records of one city.
+    rows = [(1, 5, "a", None, "x", None, "20261001"), (2, 6, "b", 20, "x", None, "20261001")]
+    (stored,) = jobs.last_upper_city(spark.createDataFrame(rows, jobs.PERSON)).collect()
+    assert stored.person[:5] == (2, 6, "b", 20, "X") and isinstance(stored.person.age, int)

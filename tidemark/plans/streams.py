@@ -55,10 +55,27 @@ UNION ALL SELECT line_id, 1, reading * reading, ts_ms FROM counter_lines WHERE r
 """
 
 
+def keep_last_upper_city(people: DataFrame, out: str) -> None:
+    """Write the latest record of each city that a micro-batch updated, under the batch's number."""
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out}/updates/batch={batch_id}")
+
+    latest = jobs.last_upper_city(people).writeStream.outputMode("update")
+    drain(latest.option("checkpointLocation", f"{out}/checkpoint").foreachBatch(write_batch))
+
+
+def read_last_upper_city(spark: SparkSession, out: str) -> DataFrame:
+    """``(orig_city, person)``: the latest record of each city from its newest update."""
+    updates = spark.read.parquet(f"{out}/updates")
+    return updates.groupBy("orig_city").agg(F.max_by("person", "batch").alias("person"))
+
+
 def remember_last_upper_city(spark: SparkSession, root: str) -> DataFrame:
     """Every person record with its city upper-cased, keeping the latest record per original city."""
     people = stream_table(spark, root, "person_feed")
-    return _run(spark, jobs.remember_last_upper_city(people), "remember_last_upper_city")
+    keep_last_upper_city(people, run_folder(spark, "last_upper_city"))
+    return _run(spark, jobs.upper_city(people), "remember_last_upper_city")
 
 
 def prefix_values_with_timers(spark: SparkSession, root: str) -> DataFrame:

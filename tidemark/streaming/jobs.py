@@ -93,39 +93,19 @@ PERSON = T.StructType(
 )
 
 
-def _state_value(field: T.StructField, value):
-    """A pandas value as its state field takes it: a missing one turns whole columns into floats."""
-    if pd.isna(value):
-        return None
-    return int(value) if isinstance(field.dataType, (T.IntegerType, T.LongType)) else value
-
-
-def _remember_last(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the group's rows with the upper-cased city and keep the latest one (by feed_id)."""
-    latest = state.get if state.exists else None
-    for pdf in chunks:
-        pdf = pdf.sort_values("feed_id", kind="stable")
-        out = pdf.drop(columns=["orig_city"]).rename(columns={"city_upper": "city"})[PERSON.fieldNames()]
-        if len(out):
-            last = out.iloc[-1]
-            if latest is None or int(last["feed_id"]) >= int(latest[0]):
-                latest = tuple(map(_state_value, PERSON, last.tolist()))
-            yield out
-    if latest is not None:
-        state.update(latest)
-
-
-def remember_last_upper_city(people: DataFrame) -> DataFrame:
-    """Every record with its city upper-cased; keyed on the original city text, the state
-    keeps the latest upper-cased record. Records without a city pass through unchanged."""
-    with_city = people.where(F.col("city").isNotNull()).select(
-        *[c for c in PERSON.fieldNames() if c != "city"], F.col("city").alias("orig_city"), upper_case("city").alias("city_upper")
-    )
-    stateful = with_city.groupBy("orig_city").applyInPandasWithState(
-        _remember_last, PERSON, PERSON, "append", GroupStateTimeout.NoTimeout
-    )
-    no_city = people.where(F.col("city").isNull()).select(*PERSON.fieldNames())
-    return stateful.unionByName(no_city)
+def upper_city(people: DataFrame) -> DataFrame:
+    """Every record with its city upper-cased; those without a city are unchanged."""
+    return people.select(*[upper_case(c).alias(c) if c == "city" else c for c in PERSON.fieldNames()])
+
+
+def last_upper_city(people: DataFrame) -> DataFrame:
+    """Per original city text, the latest record (by feed_id) with its city upper-cased.
+
+    Only one record per city and input task is shuffled, so a city with many records takes no longer.
+    """
+    upper = F.struct(*[upper_case(c).alias(c) if c == "city" else F.col(c) for c in PERSON.fieldNames()])
+    known = people.where(F.col("city").isNotNull()).select(F.col("city").alias("orig_city"), upper.alias("person"))
+    return known.groupBy("orig_city").agg(F.max_by("person", F.col("person.feed_id")).alias("person"))
 
 
 # ------------------------------------------------------------------ timers
