@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import chats
+from tidemark.llm.alignment import align_tokenizers
 from tidemark.llm.decontamination import contained_items
+from tidemark.llm.lexical_search import ranked_search
 from tidemark.llm.packing import best_fit_packing
 from tidemark.llm.quality import quality_rules
 from tidemark.llm.secrets import KINDS, secret_scan
@@ -100,3 +102,13 @@ def chat_contents(turns: DataFrame) -> DataFrame:
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """A toxicity score for every document, learned from the labelled ones."""
     return toxicity_scores(_table(spark, root, "documents"), _table(spark, root, "labels"))
+
+
+def tokenizer_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """Where two vocabularies end tokens at the same bytes of each document, and how usual these links are."""
+    return align_tokenizers(_table(spark, root, "documents"))
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The documents that come closest to each benchmark item by the terms they share."""
+    return ranked_search(_table(spark, root, "documents"), _table(spark, root, "benchmark"))

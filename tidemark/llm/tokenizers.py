@@ -12,6 +12,7 @@ import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
+from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -27,9 +28,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 @cache
-def library_tokenizer(path: str) -> Tokenizer:
+def library_tokenizer(path: str, plain: bool = False) -> Tokenizer:
+    """The tokenizer of a file. With ``plain``, special strings inside texts are ordinary text."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks share the cores already
     tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = plain
     tokenizer.no_truncation()
     tokenizer.no_padding()
     return tokenizer
@@ -67,7 +70,7 @@ def _cut(text: str) -> str:
 
 
 class WordTable:
-    """Gives every text as the joined values of its words, working each distinct word out once.
+    """Gives every text as the values of its words, joined by ``join``, working each distinct word out once.
 
     Byte-pair tokenizers never merge across a blank or line break between words, so a text's
     tokens are those of its first word and of each later word with what stands before it.
@@ -75,11 +78,16 @@ class WordTable:
     remembered.
     """
 
-    def __init__(self, work_out: Callable[[list[str]], list[bytes]], entries: int = 1_000_000):
-        self.work_out, self.entries = work_out, entries
-        self.known: dict[str, bytes] = {}
+    def __init__(
+        self,
+        work_out: Callable[[list[str]], list[Any]],
+        entries: int = 1_000_000,
+        join: Callable[[Iterable[Any]], Any] = b"".join,
+    ):
+        self.work_out, self.entries, self.join = work_out, entries, join
+        self.known: dict[str, Any] = {}
 
-    def values(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+    def values(self, texts: Iterable[str | None]) -> Iterator[Any]:
         """The joined values of each text, in order."""
         part, size = [], 0
         for text in texts:
@@ -91,7 +99,7 @@ class WordTable:
         if part:
             yield from self._part(part)
 
-    def _part(self, texts: list[str]) -> Iterator[bytes]:
+    def _part(self, texts: list[str]) -> Iterator[Any]:
         odd = {k for k, t in enumerate(texts) if CUT in t or FIRST in t}
         cut = pa.array(["" if k in odd else _cut(t) for k, t in enumerate(texts)], pa.large_string())
         words = pc.split_pattern(cut, CUT)
@@ -110,9 +118,9 @@ class WordTable:
         number, offsets = numbered.indices.to_numpy(), words.offsets.to_pylist()
         for k, text in enumerate(texts):
             if k in odd:
-                yield self.work_out([text])[0]
+                yield self.join(self.work_out([text]))
             else:
-                yield b"".join(map(value, number[offsets[k] : offsets[k + 1]].tolist()))
+                yield self.join(map(value, number[offsets[k] : offsets[k + 1]].tolist()))
 
 
 #: Letters with perhaps one mark behind them; merges never cross from letters to marks.
@@ -130,8 +138,8 @@ def byte_letters() -> dict[int, int]:
 class LibraryEncoder:
     """The library's token ids of short strings as little-endian unsigned 32-bit integers."""
 
-    def __init__(self, path: str):
-        self.tokenizer = library_tokenizer(path)
+    def __init__(self, path: str, plain: bool = False):
+        self.tokenizer = library_tokenizer(path, plain)
         self.tokenize = self.tokenizer.model.tokenize
         form = self.tokenizer.normalizer.normalize_str(" A") if self.tokenizer.normalizer else " A"
         ((spelled, _),) = self.tokenizer.pre_tokenizer.pre_tokenize_str(form)
