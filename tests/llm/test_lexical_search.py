@@ -27,7 +27,7 @@ def plainly(docs: list[tuple], items: list[tuple], top: int) -> list[tuple]:
     for item, text in set(items):
         scores = []
         for i, h in held:
-            m = 50 + 50 * h.total() * n // words
+            m = 50 + 50 * h.total() * n // max(words, 1)
             score = sum(
                 math.floor(1000 * math.log((2 * n + 2) / (2 * df[t] + 1))) * (10**9 * h[t] // (1000 * h[t] + 20 * m))
                 for t in set(plain_terms(text))
