@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from tidemark.llm import chats
 from tidemark.llm.alignment import align_tokenizers
 from tidemark.llm.decontamination import contained_items
+from tidemark.llm.expressions import total
 from tidemark.llm.lexical_search import ranked_search
 from tidemark.llm.packing import best_fit_packing
 from tidemark.llm.quality import quality_rules
+from tidemark.llm.repeated_spans import remove_repeats
 from tidemark.llm.secrets import KINDS, secret_scan
 from tidemark.llm.sharding import shard_rows
 from tidemark.llm.simhash import simhash_duplicates
@@ -112,3 +114,10 @@ def tokenizer_alignment(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
     """The documents that come closest to each benchmark item by the terms they share."""
     return ranked_search(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages that were said before, as counts and a digest."""
+    kept = remove_repeats(_table(spark, root, "documents"))
+    removed = total(F.transform("removed", lambda s: s["end"] - s["start"]))
+    return kept.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept_text", 256).alias("kept_sha256"))
