@@ -10,8 +10,8 @@ may belong to a key or separate the parts of a path, so both readings are tried.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
-from itertools import islice, takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,6 +33,8 @@ PATH_PART = re.compile(r"[^/]{20,}")
 PATH_WORD = re.compile(r"^//|(?:^|/)(?:[a-z]{2,}|[0-9]{2,})(?:/|$)")
 JOINED = re.compile(r"@|\.\w")
 MAX_CHARS_PER_TOKEN = 2.2
+#: In letters drawn at random every second one changes case, in joined words far fewer do.
+CASE_CHANGE = re.compile(r"[a-z](?=[A-Z])|[A-Z](?=[a-z])")
 #: Characters of a candidate that are encoded at once; longer ones are judged part by part.
 PART = 4096
 #: Random by nature but public: digests and other hex, UUIDs, numbers with separators.
@@ -47,17 +49,30 @@ Span = tuple[int, int, int]
 
 
 def is_random(candidate: str, vocabulary: str) -> bool:
-    """Whether a string mixes letters and digits and has few characters per token."""
-    if KNOWN.fullmatch(candidate) or not re.search(r"\d", candidate) or not re.search(r"[A-Za-z]", candidate):
+    """Whether a string mixes letters with digits, or small with capital ones, and has few characters per token."""
+    if KNOWN.fullmatch(candidate) or not re.search(r"[A-Za-z]", candidate):
+        return False
+    if not re.search(r"\d", candidate) and len(CASE_CHANGE.findall(candidate)) * 3 < len(candidate):
         return False
     encoding = rank_encoding(vocabulary)
     tokens = sum(len(encoding.encode_ordinary(candidate[i : i + PART])) for i in range(0, len(candidate), PART))
     return len(candidate) < MAX_CHARS_PER_TOKEN * tokens
 
 
-def _overlaps(taken: list[Span], at: int, start: int, end: int) -> bool:
-    """Whether a span of ``taken``, sorted and read from ``at`` on, shares a character with ``start`` to ``end``."""
-    return any(s[2] > start for s in takewhile(lambda s: s[0] < end, islice(taken, at, None)))
+class Covered:
+    """The characters that known forms take, as separate stretches in order."""
+
+    def __init__(self, spans: list[Span]):
+        self.starts, self.ends = [], []
+        for start, _, end in sorted(spans):
+            if self.ends and start <= self.ends[-1]:
+                self.ends[-1] = max(self.ends[-1], end)
+            else:
+                self.starts.append(start), self.ends.append(end)
+
+    def overlap(self, start: int, end: int) -> bool:
+        at = bisect_right(self.ends, start)
+        return at < len(self.starts) and self.starts[at] < end
 
 
 def _readings(text: str, m: re.Match[str]) -> Iterator[list[tuple[int, int]]]:
@@ -78,13 +93,10 @@ def secret_spans(text: str, vocabulary: str) -> list[Span]:
     found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 16]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    taken, at = sorted(found), 0
+    taken = Covered(found)
     for m in CANDIDATE.finditer(text):
-        while at < len(taken) and taken[at][2] <= m.start():
-            at += 1
         for spans in _readings(text, m):
-            free = [(s, e) for s, e in spans if not _overlaps(taken, at, s, e)]
-            new = [(s, 3, e) for s, e in free if is_random(text[s:e], vocabulary)]
+            new = [(s, 3, e) for s, e in spans if not taken.overlap(s, e) and is_random(text[s:e], vocabulary)]
             if new:
                 found += new
                 break

@@ -103,36 +103,35 @@ def write_token_file(
     """Encode every whole text, with ``end`` after each, and write the token file to ``path``."""
     spark, at = docs.sparkSession, run_folder(docs.sparkSession, "token_ids")
 
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())]
+    written = pa.schema(zip(["doc_id", "part", "place", "ids", "counts"], kinds, strict=True))
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place, last = 0, np.array([end], "<u4").tobytes()
+        place, last, total = 0, np.array([end], "<u4").tobytes(), np.zeros(0, np.int64)
         for b in batches:
             ids = [v + last for v in text_encoder(tokenizer).values(t.as_py() for t in b.column(2))]
             sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
             places = pa.array(place + np.cumsum(sizes) - sizes)  # tokens of this part before each document
             place += int(sizes.sum())
-            yield pa.RecordBatch.from_arrays(
-                [b.column(0), b.column(1), places, pa.array(ids, pa.binary())], ["doc_id", "part", "place", "ids"]
-            )
+            n = np.bincount(np.frombuffer(b"".join(ids), "<u4"), minlength=len(total))
+            n[: len(total)] += total
+            total = n
+            columns = [b.column(0), b.column(1), places, pa.array(ids, pa.binary()), pa.nulls(len(ids), kinds[4])]
+            yield pa.RecordBatch.from_arrays(columns, schema=written)
+        # How often this task met each id.
+        yield pa.RecordBatch.from_arrays([*(pa.nulls(1, k) for k in kinds[:4]), pa.array([total], kinds[4])], schema=written)
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     # A hash of the text spreads rows of one id, or of none, over several parts.
     rows = rows.withColumn("spread", F.xxhash64("text"))
     rows = rows.repartitionByRange("doc_id", "spread").sortWithinPartitions("doc_id", "spread")
     rows = rows.select("doc_id", F.spark_partition_id().cast("long").alias("part"), "text")
-    encoded = rows.mapInArrow(encode, "doc_id long, part long, place long, ids binary")
+    encoded = rows.mapInArrow(encode, "doc_id long, part long, place long, ids binary, counts array<long>")
     encoded.write.option("compression", "zstd").parquet(at)
     encoded = spark.read.parquet(at)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(0, np.int64)
-        for b in batches:
-            n = np.bincount(np.frombuffer(b"".join(b.column(0).to_pylist()), "<u4"), minlength=len(total))
-            n[: len(total)] += total
-            total = n
-        found = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["id", "n"])
-
-    counts = encoded.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    counts = encoded.where("counts is not null").select(F.posexplode("counts").alias("id", "n")).where("n > 0")
+    counts = counts.groupBy("id").agg(F.sum("n").alias("n"))
     counts = counts.orderBy("id").toPandas()  # at most one row per id of the vocabulary
     lengths = code_lengths(counts["n"].to_numpy())
     table = pd.DataFrame({"id": counts["id"].astype("int64"), "length": lengths.astype("int32")})
@@ -145,7 +144,7 @@ def write_token_file(
             payload, checkpoints = codes.encode(np.concatenate([ids for *_, ids in own]))
             doc_ids, part, place, ids = zip(*own, strict=True)
             row = (part[0], place[0], doc_ids, [len(x) for x in ids], checkpoints, payload)
-            return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, kinds.types, strict=True)], schema=kinds)
+            return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, block_kinds.types, strict=True)], schema=block_kinds)
 
         for b in frames:
             for doc, part, place, ids in zip(*(b.column(k).to_pylist() for k in range(3)), b.column(3), strict=True):
@@ -159,10 +158,10 @@ def write_token_file(
             yield block()
 
     longs = pa.list_(pa.int64())
-    kinds = pa.schema(
+    block_kinds = pa.schema(
         [("part", pa.int64()), ("place", pa.int64()), ("doc_ids", longs), ("sizes", longs), ("checkpoints", longs), ("payload", pa.binary())]
     )
-    encoded.mapInArrow(
+    encoded.where("ids is not null").select("doc_id", "part", "place", "ids").mapInArrow(
         pack, "part long, place long, doc_ids array<long>, sizes array<long>, checkpoints array<long>, payload binary"
     ).write.parquet(f"{path}/blocks")
 
