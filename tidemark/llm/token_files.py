@@ -103,8 +103,9 @@ def write_token_file(
     """Encode every whole text, with ``end`` after each, and write the token file to ``path``."""
     spark, at = docs.sparkSession, run_folder(docs.sparkSession, "token_ids")
 
-    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())]
-    written = pa.schema(zip(["doc_id", "part", "place", "ids", "counts"], kinds, strict=True))
+    longs = pa.list_(pa.int64())
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), longs, longs]
+    written = pa.schema(zip(["doc_id", "part", "place", "ids", "seen", "times"], kinds, strict=True))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place, last, total = 0, np.array([end], "<u4").tobytes(), np.zeros(0, np.int64)
@@ -116,21 +117,35 @@ def write_token_file(
             n = np.bincount(np.frombuffer(b"".join(ids), "<u4"), minlength=len(total))
             n[: len(total)] += total
             total = n
-            columns = [b.column(0), b.column(1), places, pa.array(ids, pa.binary()), pa.nulls(len(ids), kinds[4])]
+            columns = [b.column(0), b.column(1), places, pa.array(ids, pa.binary()), *[pa.nulls(len(ids), longs)] * 2]
             yield pa.RecordBatch.from_arrays(columns, schema=written)
         # How often this task met each id.
-        yield pa.RecordBatch.from_arrays([*(pa.nulls(1, k) for k in kinds[:4]), pa.array([total], kinds[4])], schema=written)
+        seen = np.flatnonzero(total)
+        counted = [pa.array([x], longs) for x in (seen, total[seen])]
+        yield pa.RecordBatch.from_arrays([*(pa.nulls(1, k) for k in kinds[:4]), *counted], schema=written)
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     # A hash of the text spreads rows of one id, or of none, over several parts.
     rows = rows.withColumn("spread", F.xxhash64("text"))
     rows = rows.repartitionByRange("doc_id", "spread").sortWithinPartitions("doc_id", "spread")
     rows = rows.select("doc_id", F.spark_partition_id().cast("long").alias("part"), "text")
-    encoded = rows.mapInArrow(encode, "doc_id long, part long, place long, ids binary, counts array<long>")
+    encoded = rows.mapInArrow(encode, "doc_id long, part long, place long, ids binary, seen array<long>, times array<long>")
     encoded.write.option("compression", "zstd").parquet(at)
     encoded = spark.read.parquet(at)
 
-    counts = encoded.where("counts is not null").select(F.posexplode("counts").alias("id", "n")).where("n > 0")
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(0, np.int64)
+        for b in batches:
+            ids, times = (c.flatten().to_numpy() for c in b.columns)
+            n = np.zeros(max(len(total), ids.max(initial=-1) + 1), np.int64)
+            n[: len(total)] = total
+            np.add.at(n, ids, times)
+            total = n
+        ids = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(total[ids])], ["id", "n"])
+
+    # One short list per task that encoded, added up in a few tasks.
+    counts = encoded.where("seen is not null").select("seen", "times").coalesce(16).mapInArrow(add, "id long, n long")
     counts = counts.groupBy("id").agg(F.sum("n").alias("n"))
     counts = counts.orderBy("id").toPandas()  # at most one row per id of the vocabulary
     lengths = code_lengths(counts["n"].to_numpy())
@@ -157,7 +172,6 @@ def write_token_file(
         if own:
             yield block()
 
-    longs = pa.list_(pa.int64())
     block_kinds = pa.schema(
         [("part", pa.int64()), ("place", pa.int64()), ("doc_ids", longs), ("sizes", longs), ("checkpoints", longs), ("payload", pa.binary())]
     )

@@ -7,6 +7,7 @@ defaults to the environment variable ``TOKENIZER_DIR``.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 from array import array
@@ -14,6 +15,7 @@ from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
@@ -171,6 +173,82 @@ class LibraryEncoder:
 
 
 @cache
-def text_encoder(path: str) -> WordTable:
+def merge_ranks(path: str) -> dict[bytes, int] | None:
+    """Ids by the bytes of their tokens, if the file merges bytes in the order of ids and does nothing else to a text."""
+    with open(path, encoding="utf-8") as lines:
+        file = json.load(lines)
+    model, split = file["model"], file["pre_tokenizer"] or {}
+    usual = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+    if file["normalizer"] or model["type"] != "BPE" or model.get("dropout") or model.get("ignore_merges") or usual.items() - split.items():
+        return None
+    merged = [model["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+    if merged != sorted(merged):
+        return None
+    byte_of = {chr(c): b for b, c in byte_letters().items()}
+    special = {t["content"] for t in file["added_tokens"]}
+    return {bytes(byte_of.get(c, ord(c)) for c in t): k for t, k in model["vocab"].items() if t not in special}
+
+
+class RankedText:
+    """The library's token ids of whole texts, for files that ``merge_ranks`` knows.
+
+    The distinct words of many texts are encoded as one string, whose ids are then dealt to every
+    place where the words stand. Texts with uneven white space are encoded on their own, and those
+    that hold a special token by the library itself.
+    """
+
+    def __init__(self, path: str, part: int = 4 * PART):
+        known = merge_ranks(path)
+        self.encode = tiktoken.Encoding("merges", pat_str=PRE_TOKENS, mergeable_ranks=known, special_tokens={}).encode_ordinary
+        self.sizes = np.zeros(max(known.values()) + 1, np.int64)
+        self.sizes[list(known.values())] = list(map(len, known))
+        self.library, self.part = library_tokenizer(path), part
+        self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
+
+    def values(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers, in order."""
+        own, size = [], 0
+        for text in texts:
+            own.append(text or "")
+            size += len(own[-1])
+            if size >= self.part:
+                yield from self._part(own)
+                own, size = [], 0
+        if own:
+            yield from self._part(own)
+
+    def _alone(self, text: str) -> bytes | None:
+        """The ids of a text that can't be cut at its blanks."""
+        if any(s in text for s in self.special):
+            return array("I", self.library.encode(text, add_special_tokens=False).ids).tobytes()
+        if not text or text != text.strip() or CUT in text or any(d in text for d in DOUBLE) or UNEVEN.search(text):
+            return array("I", self.encode(text)).tobytes()
+        return None
+
+    def _part(self, texts: list[str]) -> Iterator[bytes]:
+        alone = list(map(self._alone, texts))
+        # Every word keeps the blank or line break before it. Texts get a line break in front, whose id is left out.
+        cut = ["\n" + t.replace(" ", f"{CUT} ").replace("\n", f"{CUT}\n") for t, ids in zip(texts, alone, strict=True) if ids is None]
+        words = pc.split_pattern(pa.array(cut, pa.large_string()), CUT)
+        numbered = words.values.dictionary_encode()
+        joined = "".join(numbered.dictionary.to_pylist())
+        ids = np.array(self.encode(joined), "<u4")
+        ends = np.cumsum(pc.binary_length(numbered.dictionary).to_numpy())
+        upto = np.concatenate([[0], np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 1])
+        number = numbered.indices.to_numpy()
+        start, counts = upto[number], np.diff(upto)[number]
+        upto = np.concatenate([[0], np.cumsum(counts)])
+        dealt = ids[np.repeat(start - upto[:-1], counts) + np.arange(upto[-1])]
+        places = iter(upto[words.offsets.to_numpy()].tolist())
+        at = next(places, 0)
+        for known in alone:
+            if known is None:
+                end = next(places)
+                known, at = dealt[at + 1 : end].tobytes(), end
+            yield known
+
+
+@cache
+def text_encoder(path: str) -> WordTable | RankedText:
     """Encoder of whole texts with the library's ids, shared by the tasks of one Python worker."""
-    return WordTable(LibraryEncoder(path))
+    return WordTable(LibraryEncoder(path)) if merge_ranks(path) is None else RankedText(path)
