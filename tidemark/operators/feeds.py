@@ -76,11 +76,22 @@ def _transitions(per_commit: DataFrame, key: str, cols: Sequence[str], present:
     return per_commit.select(key, "_commit", F.inline(rows))
 
 
-def lookup_last_row(chg: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
-    """Before and after images of the last-row table at every commit touching a key."""
-    per_commit = chg.groupBy(key, "_commit").agg(latest("rowkind", *cols, order=("_seq",)).alias("r"))
+def last_per_commit(chg: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
+    """Per key and commit, its last change as struct ``r`` of ``_seq``, ``rowkind`` and ``cols``."""
+    fields = ["_seq", "rowkind", *cols]
+    return chg.groupBy(key, "_commit").agg(F.max(F.struct(*fields)).alias("r"))
+
+
+def lookup_last_row(chg: DataFrame, key: str, cols: Sequence[str], known: DataFrame | None = None) -> DataFrame:
+    """Before and after images of the last-row table at every commit touching a key.
+
+    ``known`` holds each key's last change before those of ``chg``, as ``last_per_commit`` gives it.
+    """
+    per_commit = last_per_commit(chg, key, cols).withColumn("new", F.lit(True))
+    if known is not None:
+        per_commit = per_commit.unionByName(known.withColumn("new", F.lit(False)))
     w = Window.partitionBy(key).orderBy("_commit")
-    per_commit = per_commit.withColumn("prev", F.lag("r").over(w))
+    per_commit = per_commit.withColumn("prev", F.lag("r").over(w)).where("new")
     present = is_add("r.rowkind")
     prev_present = F.col("prev").isNotNull() & is_add("prev.rowkind")
     return _transitions(per_commit, key, cols, present, prev_present)

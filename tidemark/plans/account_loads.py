@@ -9,15 +9,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators import feeds, merge
-from tidemark.operators.changes import distinct_changes, fault, is_add, valid_changes
-from tidemark.plans.accounts import COMPACTION_EVERY, FEED_COLS, INCREMENTAL_RANGE, KEY, PAYLOAD, VALID_ROWS_SQL, changes
+from tidemark.operators.changes import distinct_changes, fault, is_add
+from tidemark.plans.accounts import (
+    COMMITS_PER_DAY,
+    COMPACTION_EVERY,
+    FEED_COLS,
+    INCREMENTAL_RANGE,
+    KEY,
+    PAYLOAD,
+    VALID_ROWS_SQL,
+    changes,
+    land_changes,
+)
+from tidemark.schemas import ACCOUNT_CHANGES
 from tidemark.session import run_folder
-from tidemark.sources.tables import stream_table
-from tidemark.streaming.counts import count_live, read_live_counts
-
-#: Five-minute commits of one day.
-COMMITS_PER_DAY = 288
-
+from tidemark.streaming.loads import KeyedRows, follow, outcome
 
 def aggregate_between_versions(spark: SparkSession, root: str) -> DataFrame:
     """Aggregates of every account changed between two versions: before, in between and after."""
@@ -111,12 +117,36 @@ UNION ALL SELECT account_id, compaction_window, '+U', holder, salary, sum_cnt FR
 """
 
 
+def follow_live_count(spark: SparkSession, landed: str, out: str) -> DataFrame:
+    """Live accounts after each load landed so far, counted from its own changes alone.
+
+    Every account's last change is kept, and each load adds what it changed to the count before.
+    Calling it again goes on with the loads that landed since.
+    """
+    kept = f"{KEY} bigint, last struct<_commit: bigint, _seq: bigint, rowkind: string>"
+    state = KeyedRows(spark, f"{out}/accounts", [KEY], {"last": F.max("last")}, kept)
+    counted = "batch bigint, live_accounts bigint"
+
+    def apply(rows: DataFrame, batch: int, load: int) -> None:
+        last = rows.groupBy(KEY).agg(F.max(F.struct("_commit", "_seq", "rowkind")).alias("last"))
+        state.keep(batch, last)
+        was = state.before(batch, of=last).select(KEY, is_add("last.rowkind").cast("bigint").alias("was"))
+        change = is_add("last.rowkind").cast("bigint") - F.coalesce("was", F.lit(0))
+        counts = last.join(was, KEY, "left").select(change.alias("live_accounts"))
+        if batch:
+            counts = counts.unionByName(spark.read.schema(counted).parquet(f"{out}/counts/batch={batch - 1}").select("live_accounts"))
+        counts = counts.agg(F.sum("live_accounts").alias("live_accounts"))
+        counts.select(F.lit(load).alias("batch"), "live_accounts").write.mode("overwrite").parquet(f"{out}/counts/batch={batch}")
+
+    follow(spark, landed, f"_seq bigint, _commit bigint, rowkind string, {KEY} bigint", f"{out}/checkpoint", apply)
+    return outcome(spark, f"{out}/counts", counted)
+
+
 def count_live_accounts_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Live accounts after each day of commits, counted while the change table streams in."""
+    """Live accounts after each day of commits, counted while the change table streams in, one day per batch."""
     out = run_folder(spark, "count_live_accounts_stream")
-    source = valid_changes(stream_table(spark, root, "account_changes"), KEY)
-    count_live(source, f"{out}/counts", f"{out}/checkpoint", KEY, COMMITS_PER_DAY)
-    return read_live_counts(spark, f"{out}/counts").withColumnRenamed("period", "batch")
+    land_changes(changes(spark, root).select("_seq", "_commit", "rowkind", KEY), f"{out}/landed")
+    return follow_live_count(spark, f"{out}/landed", out)
 
 
 _PER_DAY = f"""
@@ -172,3 +202,91 @@ def refresh_accounts_daily(spark: SparkSession, root: str) -> DataFrame:
 REFRESH_ACCOUNTS_DAILY_SQL = (
     VALID_ROWS_SQL + _PER_DAY + "SELECT day AS load, inserted, updated, deleted, live_accounts FROM r"
 )
+
+
+class DailyTable:
+    """A keyed table partitioned by day, of which a load rewrites only the days that it touches.
+
+    A batch writes the new content of those days under its own number and then lists them with their
+    row counts. The newest listing of a day says where it lies now, so a batch that failed half-way
+    or is repeated starts from the same table, and files of other days are never touched.
+    """
+
+    LISTED = "load bigint, {day} string, arrived bigint, departed bigint, replaced bigint, row_count bigint, batch int"
+
+    def __init__(self, spark: SparkSession, path: str, key: str, day: str, schema: str):
+        self.spark, self.path, self.key, self.day, self.schema = spark, path, key, day, schema
+        self.listed = self.LISTED.format(day=day)
+        self.columns = [c.split(" ")[0] for c in schema.split(", ")]
+
+    def listings(self, batches: int) -> DataFrame:
+        """What each of the first ``batches`` did to every day that it touched."""
+        return self.spark.read.schema(self.listed).parquet(*[f"{self.path}/days/batch={n}" for n in range(batches)])
+
+    def days(self, batches: int) -> dict[str, tuple[int, int]]:
+        """Batch and row count of every day that has rows after so many batches."""
+        if not batches:
+            return {}
+        now = self.listings(batches).groupBy(self.day).agg(F.max(F.struct("batch", "row_count")).alias("now"))
+        return {r[0]: tuple(r.now) for r in now.where("now.row_count > 0").collect()}  # one row per day
+
+    def rows(self, days: dict[str, tuple[int, int]]) -> DataFrame:
+        """The table's rows of ``days``, as ``days()`` lists them."""
+        if not days:
+            return self.spark.createDataFrame([], self.schema)
+        places = [f"{self.path}/rows/batch={batch}/{self.day}={day}" for day, (batch, _) in days.items()]
+        return self.spark.read.schema(self.schema).option("basePath", f"{self.path}/rows").parquet(*places)
+
+    def upsert(self, chg: DataFrame, batch: int, load: int) -> None:
+        """Apply the last change of each key: an add stores its row under its day, wherever the key was before."""
+        key, day, days = self.key, self.day, self.days(batch)
+        last = chg.groupBy(key).agg(F.max(F.struct("_commit", "_seq", "rowkind", *self.columns[3:])).alias("w")).select(key, "w.*")
+        last.write.mode("overwrite").parquet(f"{self.path}/changed/batch={batch}")
+        last = self.spark.read.schema(last.schema).parquet(f"{self.path}/changed/batch={batch}")
+        # Where the changed keys were: read from two narrow columns.
+        old = self.rows(days).select(key, F.col(day).alias("old")).join(last.select(key), key, "left_semi")
+        moves = last.select(key, F.when(is_add(), F.col(day)).alias("new")).join(old, key, "left")
+        moves = moves.select("new", "old", F.explode(F.array_distinct(F.array("new", "old"))).alias(day)).where(F.col(day).isNotNull())
+        is_new, is_old = (F.coalesce(F.col(c) == F.col(day), F.lit(False)) for c in ("new", "old"))
+        counts = [F.count_if(is_new & ~is_old), F.count_if(is_old & ~is_new), F.count_if(is_new & is_old)]
+        touched = {r[0]: list(r[1:]) for r in moves.groupBy(day).agg(*counts).collect()}  # one row per day
+        stay = self.rows({d: at for d, at in days.items() if d in touched}).join(last.select(key), key, "left_anti")
+        now = stay.select(self.columns).unionByName(last.where(is_add()).select(self.columns)).hint("rebalance", day)
+        now.write.mode("overwrite").partitionBy(day).parquet(f"{self.path}/rows/batch={batch}")
+        listed = [(load, d, *n, days.get(d, (0, 0))[1] + n[0] - n[1], batch) for d, n in touched.items()]
+        self.spark.createDataFrame(listed, self.listed).coalesce(1).write.mode("overwrite").parquet(f"{self.path}/days/batch={batch}")
+
+
+def account_table(spark: SparkSession, path: str) -> DailyTable:
+    kinds = {f.name: f.dataType.simpleString() for f in ACCOUNT_CHANGES.fields}
+    return DailyTable(spark, path, KEY, "dt", ", ".join(f"{c} {kinds[c]}" for c in [KEY, "_commit", "_seq", *PAYLOAD]))
+
+
+def follow_by_day(spark: SparkSession, landed: str, out: str) -> DataFrame:
+    """Bring the stored account table up to date with all loads landed since the last call; what each load did to each day."""
+    table = account_table(spark, f"{out}/table")
+    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ACCOUNT_CHANGES.fields)
+    follow(spark, landed, kinds, f"{out}/checkpoint", table.upsert)
+    return outcome(spark, f"{out}/table/days", table.listed).drop("batch")
+
+
+def refresh_accounts_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """What each day's load changed in every day of the stored account table."""
+    out = run_folder(spark, "refresh_accounts_by_day")
+    land_changes(changes(spark, root), f"{out}/landed")
+    return follow_by_day(spark, f"{out}/landed", out)
+
+
+# An account's place after each load that touched it, then what that adds to and takes from each day.
+REFRESH_ACCOUNTS_BY_DAY_SQL = VALID_ROWS_SQL + f"""
+, l AS (
+  SELECT account_id, CAST(ceil(_commit / {COMMITS_PER_DAY}.0) AS BIGINT) AS load, CASE WHEN rowkind IN ('+I', '+U') THEN dt END AS new
+  FROM v QUALIFY row_number() OVER (PARTITION BY account_id, load ORDER BY _commit DESC, _seq DESC) = 1)
+, m AS (SELECT *, lag(new) OVER (PARTITION BY account_id ORDER BY load) AS old FROM l)
+, d AS (
+  SELECT load, new AS dt, new IS DISTINCT FROM old AS arrived, false AS departed, new IS NOT DISTINCT FROM old AS replaced FROM m WHERE new IS NOT NULL
+  UNION ALL SELECT load, old, false, true, false FROM m WHERE old IS NOT NULL AND new IS DISTINCT FROM old)
+, s AS (
+  SELECT load, dt, count_if(arrived) AS arrived, count_if(departed) AS departed, count_if(replaced) AS replaced FROM d GROUP BY load, dt)
+SELECT *, CAST(sum(arrived - departed) OVER (PARTITION BY dt ORDER BY load) AS BIGINT) AS row_count FROM s
+"""

@@ -17,6 +17,7 @@ from tidemark.operators import feeds, history, merge
 from tidemark.operators.changes import distinct_changes, is_add, quarantine, valid_changes
 from tidemark.session import run_folder
 from tidemark.sources.tables import read_table, stream_table
+from tidemark.streaming.loads import KeyedRows, follow, land, outcome
 from tidemark.streaming.tables import copy_stream, read_loads, read_refined, refine_stream
 
 KEY = "account_id"
@@ -576,15 +577,45 @@ def changelog_ingest(spark: SparkSession, root: str) -> DataFrame:
 CHANGELOG_INGEST_SQL = "SELECT DISTINCT * FROM account_changes WHERE account_id IS NOT NULL AND rowkind IN ('+I', '-U', '+U', '-D')"
 
 
+#: Five-minute commits of one day.
+COMMITS_PER_DAY = 288
+
+
+def follow_table(spark: SparkSession, landed: str, out: str, start: int) -> DataFrame:
+    """Images of the account table from commit ``start`` on, for all loads landed so far.
+
+    Loads up to ``start`` come first and only tell the state then, which is emitted as inserts. Of
+    every account the last change is kept, so that a later load is read alone. Calling it again
+    goes on with the loads that landed since.
+    """
+    fields = f"_seq: bigint, rowkind: string, {FEED_TYPES.replace(' ', ': ').replace(',:', ',')}"
+    kept = f"{KEY} bigint, last struct<_commit: bigint, r: struct<{fields}>>"
+    state = KeyedRows(spark, f"{out}/accounts", [KEY], {"last": F.max("last")}, kept)
+
+    def apply(rows: DataFrame, batch: int, load: int) -> None:
+        last = feeds.last_per_commit(rows, KEY, FEED_COLS).groupBy(KEY).agg(F.max(F.struct("_commit", "r")).alias("last"))
+        state.keep(batch, last)
+        known = state.before(batch, of=rows).select(KEY, "last.*")
+        images = feeds.lookup_last_row(rows.where(F.col("_commit") > start), KEY, FEED_COLS, known)
+        then = history.version_as_of(rows.where(F.col("_commit") <= start), KEY, FEED_COLS, start)
+        then = then.select(KEY, F.lit(start).cast("bigint").alias("_commit"), F.lit("+I").alias("rowkind"), *FEED_COLS)
+        images.unionByName(then).write.mode("overwrite").parquet(f"{out}/images/batch={batch}")
+
+    follow(spark, landed, f"_seq bigint, _commit bigint, rowkind string, {KEY} bigint, {FEED_TYPES}", f"{out}/checkpoint", apply)
+    return outcome(spark, f"{out}/images", f"{KEY} bigint, _commit bigint, rowkind string, {FEED_TYPES}")
+
+
+def land_changes(chg: DataFrame, path: str, start: int = 0) -> list[int]:
+    """Land account changes as one load per day of commits, all up to commit ``start`` as the first."""
+    day = F.ceil(F.col("_commit") / COMMITS_PER_DAY)
+    return land(chg, F.when(F.col("_commit") <= start, 0).otherwise(day), path)
+
+
 def follow_table_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Follow the table from commit 4000: its state then as inserts, then every later merged change."""
-    chg = changes(spark, root)
-    start = REPLAY_FROM
-    snapshot = history.version_as_of(chg, KEY, FEED_COLS, start).select(
-        KEY, F.lit(start).cast("bigint").alias("_commit"), F.lit("+I").alias("rowkind"), *FEED_COLS
-    )
-    later = feeds.lookup_last_row(chg, KEY, FEED_COLS).where(F.col("_commit") > start)
-    return snapshot.unionByName(later)
+    """Follow the table from commit 4000: its state then as inserts, then every later merged change, day by day."""
+    out = run_folder(spark, "follow_table_stream")
+    land_changes(changes(spark, root).select("_seq", "_commit", "rowkind", KEY, *FEED_COLS), f"{out}/landed", REPLAY_FROM)
+    return follow_table(spark, f"{out}/landed", out, REPLAY_FROM)
 
 
 FOLLOW_TABLE_STREAM_SQL = (
