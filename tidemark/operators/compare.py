@@ -57,6 +57,59 @@ def diff(base: DataFrame, other: DataFrame, key: str) -> DataFrame:
     return joined.select(key, F.concat_ws(",", *flags).alias("differences")).where(F.col("differences") != "")
 
 
+def positioned(df: DataFrame) -> DataFrame:
+    """Rows read from Parquet with their ``position``, from 0, in the order of the files and of the rows in them."""
+    rows = df.select("*", F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__at"))
+    files = rows.groupBy("__file").agg(F.count("*").alias("__n"))
+    # One row per file.
+    before = F.coalesce(F.sum("__n").over(Window.orderBy("__file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    rows = rows.join(files.select("__file", before.alias("__before")), "__file")
+    return rows.select((F.col("__before") + F.col("__at")).alias("position"), *df.columns)
+
+
+def diff_by_position(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Where two datasets without a key differ, row by row: ``(position, found_in, differences)``.
+
+    ``found_in`` tells whether both, only the first or only the second has a row there. Equality and
+    ``differences`` are those of ``diff``.
+    """
+    blocked = column_issues(first, second)
+    if blocked:
+        raise ValueError(f"datasets do not have the same columns: {blocked}")
+    sides = [positioned(df).select("position", F.struct(*first.columns).alias(n)) for df, n in ((first, "a"), (second, "b"))]
+    found = F.when(F.col("b").isNull(), "first").when(F.col("a").isNull(), "second").otherwise("both")
+    flags = [F.when(~F.col("a")[c].eqNullSafe(F.col("b")[c]), F.lit(c)) for c in first.columns]
+    rows = sides[0].join(sides[1], "position", "full_outer").select("position", found.alias("found_in"), F.concat_ws(",", *flags).alias("names"))
+    differences = F.when(F.col("found_in") == "both", F.col("names")).alias("differences")
+    return rows.where("found_in <> 'both' or names <> ''").select("position", "found_in", differences)
+
+
+def merge_edits(base: DataFrame, one: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """``base`` with the edits of two copies, and the columns in which they conflict.
+
+    A copy edits a column where its value differs from the base; a row or column that it lacks is no
+    edit. Equal edits count once. Of two different ones neither is taken, and ``conflicts`` names the
+    column. Keys are unique in each dataset.
+    """
+    cols = [c for c in base.columns if c != key]
+    sides = [df.select(key, F.struct(*[c for c in df.columns if c != key]).alias(n)) for df, n in ((base, "base"), (one, "one"), (other, "other"))]
+    rows = sides[0].join(sides[1], key, "full_outer").join(sides[2], key, "full_outer")
+
+    def edited(side: str, df: DataFrame, c: str) -> Column:
+        if c not in df.columns:
+            return F.lit(False)
+        return F.col(side).isNotNull() & ~F.col(side)[c].eqNullSafe(F.col("base")[c])
+
+    values, conflicts = [], []
+    for c in cols:
+        by_one, by_other = edited("one", one, c), edited("other", other, c)
+        of_one, of_other = (F.col(n)[c] if c in df.columns else F.lit(None) for n, df in (("one", one), ("other", other)))
+        conflict = by_one & by_other & ~of_one.eqNullSafe(of_other)
+        values.append(F.when(conflict, F.col("base")[c]).when(by_one, of_one).when(by_other, of_other).otherwise(F.col("base")[c]).alias(c))
+        conflicts.append(F.when(conflict, F.lit(c)))
+    return rows.select(key, *values, F.nullif(F.concat_ws(",", *conflicts), F.lit("")).alias("conflicts"))
+
+
 def changes_between(earlier: DataFrame, later: DataFrame, key: str) -> DataFrame:
     """The change rows that turn ``earlier`` into ``later``, one or two per differing key.
 

@@ -147,3 +147,50 @@ def fold_spans(chg: DataFrame, key: str, cols: Sequence[str], spans: DataFrame)
             *[F.col(f"r.{c}").alias(c) for c in cols],
         )
     )
+
+
+def undo_changes(chg: DataFrame, key: str, cols: Sequence[str], n: int) -> DataFrame:
+    """The changes that take the last-row table back to version ``n``, as the commit after the last one.
+
+    They have ``_seq`` numbers after all others, so appended to ``chg`` they give the table of version
+    ``n`` and leave every version so far as it was.
+    """
+    fields = ["_commit", "_seq", "rowkind", *cols]
+    states = chg.groupBy(key).agg(
+        F.max(F.when(F.col("_commit") <= n, F.struct(*fields))).alias("then"), F.max(F.struct(*fields)).alias("now")
+    )
+
+    def image(kind: str, state: str) -> Column:
+        return F.struct(F.lit(kind).alias("rowkind"), *[F.col(f"{state}.{c}").alias(c) for c in cols])
+
+    was, is_now = (F.coalesce(F.col(f"{s}.rowkind").isin("+I", "+U"), F.lit(False)) for s in ("then", "now"))
+    same = F.struct(*[f"then.{c}" for c in cols]).eqNullSafe(F.struct(*[f"now.{c}" for c in cols]))
+    rows = (
+        F.when(was & ~is_now, F.array(image("+I", "then")))
+        .when(~was & is_now, F.array(image("-D", "now")))
+        .when(was & is_now & ~same, F.array(image("-U", "now"), image("+U", "then")))
+    )
+    last = chg.agg(F.max("_commit"), F.max("_seq")).first()
+    commit, seq = (last[0] or 0) + 1, (last[1] or 0) + 1
+    rows = states.select(key, F.inline(rows))
+    return rows.select(F.lit(commit).cast("bigint").alias("_commit"), (F.monotonically_increasing_id() + seq).alias("_seq"), key, "rowkind", *cols)
+
+
+def tag_completeness(tags: DataFrame, chg: DataFrame, ts: str = "op_ts") -> DataFrame:
+    """How many changes of each tag's hour its commit holds, how many came later, and the first tag that holds them all.
+
+    ``chg`` has each change once. An hour's changes are counted per commit before they meet the tags.
+    """
+    counts = chg.groupBy(hour_name(hour_index(F.col(ts), 0)).alias("tag_name"), F.col("_commit").alias("at")).count()
+    in_time = F.col("at") <= F.col("_commit")
+    per_tag = tags.select("tag_name", "_commit").join(counts, "tag_name", "left").groupBy("tag_name", "_commit").agg(
+        F.coalesce(F.sum(F.when(in_time, F.col("count"))), F.lit(0)).alias("in_time"),
+        F.coalesce(F.sum(F.when(~in_time, F.col("count"))), F.lit(0)).alias("late"),
+        F.greatest(F.max("at"), F.col("_commit")).alias("needed"),
+    )
+    # One row per hour: each tag looks for the next one at or after the commit that it needs.
+    marks = tags.select(F.col("_commit").alias("needed"), F.lit(1).alias("mark"), F.col("tag_name").alias("found"))
+    ahead = Window.orderBy("needed", "mark").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    rows = per_tag.withColumn("mark", F.lit(0)).unionByName(marks, allowMissingColumns=True)
+    rows = rows.withColumn("complete_from", F.first("found", ignorenulls=True).over(ahead)).where("mark = 0")
+    return rows.select("tag_name", "_commit", "in_time", "late", "complete_from")

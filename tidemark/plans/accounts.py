@@ -388,6 +388,30 @@ VERSION_AS_OF_SQL = MERGE_LAST_ROW_SQL.replace(
 )
 
 
+def undo_to_version(spark: SparkSession, root: str) -> DataFrame:
+    """Take the account table back to commit 4320 by one more commit, appended to a copy of its history."""
+    path, chg = f"{run_folder(spark, 'undo_to_version')}/history", changes(spark, root)
+    chg.write.parquet(path)
+    history.undo_changes(chg, KEY, PAYLOAD, VERSION).write.mode("append").parquet(path)
+    table = spark.read.schema(chg.schema).parquet(path)
+    return table.where(F.col("_commit") > (chg.agg(F.max("_commit")).first()[0] or 0)).select("_commit", KEY, "rowkind", *PAYLOAD)
+
+
+UNDO_TO_VERSION_SQL = VALID_ROWS_SQL + f"""
+, s AS (
+  SELECT account_id, {{p}} AS p, arg_max(rowkind, (_commit, _seq)) FILTER (WHERE _commit <= {VERSION}) IN ('+I', '+U') AS was,
+    arg_max(rowkind, (_commit, _seq)) IN ('+I', '+U') AS live,
+    arg_max(p, (_commit, _seq)) FILTER (WHERE _commit <= {VERSION}) AS old, arg_max(p, (_commit, _seq)) AS now
+  FROM (SELECT *, {{p}} AS p FROM v) GROUP BY account_id)
+, r AS (
+  SELECT account_id, '+I' AS rowkind, old AS x FROM s WHERE coalesce(was, false) AND NOT live
+  UNION ALL SELECT account_id, '-D', now FROM s WHERE NOT coalesce(was, false) AND live
+  UNION ALL SELECT account_id, '-U', now FROM s WHERE was AND live AND old IS DISTINCT FROM now
+  UNION ALL SELECT account_id, '+U', old FROM s WHERE was AND live AND old IS DISTINCT FROM now)
+SELECT (SELECT max(_commit) + 1 FROM v) AS _commit, account_id, rowkind, {', '.join(f'x.{c} AS {c}' for c in PAYLOAD)} FROM r
+""".replace("{p} AS p, arg", "arg").replace("{p}", "struct_pack(" + ", ".join(f"{c} := {c}" for c in PAYLOAD) + ")")
+
+
 def incremental_between_commits(spark: SparkSession, root: str) -> DataFrame:
     """Accounts changed in commits (4032, 4320], merged over that range; deletes hidden."""
     a, b = INCREMENTAL_RANGE
@@ -431,6 +455,20 @@ FROM tags ORDER BY _commit_time
 """
 
 
+def tag_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each hourly tag holds all changes of its hour, and from which tag on they are all in."""
+    return history.tag_completeness(tags(spark, root), _distinct(spark, root))
+
+
+TAG_COMPLETENESS_SQL = VALID_ROWS_SQL + _TAGS_SQL + """
+, c AS (
+  SELECT tag_name, t._commit, count(v._seq) FILTER (WHERE v._commit <= t._commit) AS in_time,
+    count(v._seq) FILTER (WHERE v._commit > t._commit) AS late, greatest(max(v._commit), t._commit) AS needed
+  FROM tags t LEFT JOIN v ON strftime(timezone('UTC', v.op_ts), '%Y-%m-%d %H') = tag_name GROUP BY tag_name, t._commit)
+SELECT tag_name, _commit, in_time, late, (SELECT min(tag_name) FROM tags n WHERE n._commit >= c.needed) AS complete_from FROM c
+"""
+
+
 def tag_retention(spark: SparkSession, root: str) -> DataFrame:
     """The 90 newest tags."""
     return history.tag_retention(tags(spark, root), TAGS_KEPT)

@@ -88,6 +88,31 @@ UNION ALL SELECT o.row_key, '+U', {', '.join('o.' + c for c in _DIFF_COLS)} FROM
 """
 
 
+def merge_ledger_edits(spark: SparkSession, root: str) -> DataFrame:
+    """The base ledger with the edits that its two copies received, and the columns where these conflict."""
+    exports = (scan_parquet(spark, table_path(root, n)) for n in ("ledger_base", "ledger_copy", "ledger_legacy"))
+    return compare.merge_edits(*exports, KEY)
+
+
+# NaN equals NaN and nothing else here, as DuckDB compares them.
+MERGE_LEDGER_EDITS_SQL = (
+    "WITH j AS (SELECT row_key, "
+    + ", ".join(
+        f"b.{c} AS {c}, o.{c} AS o_{c}, o.row_key IS NOT NULL AND o.{c} IS DISTINCT FROM b.{c} AS eo_{c}, "
+        + (f"l.{c} AS l_{c}, l.row_key IS NOT NULL AND l.{c} IS DISTINCT FROM b.{c} AS el_{c}" if c != "labels" else "b.labels AS l_labels, false AS el_labels")
+        for c in _DIFF_COLS
+    )
+    + " FROM ledger_base b FULL JOIN ledger_copy o USING (row_key) FULL JOIN ledger_legacy l USING (row_key)) SELECT row_key, "
+    + ", ".join(
+        f"CASE WHEN eo_{c} AND el_{c} AND o_{c} IS DISTINCT FROM l_{c} THEN {c} WHEN eo_{c} THEN o_{c} WHEN el_{c} THEN l_{c} ELSE {c} END AS {c}"
+        for c in _DIFF_COLS
+    )
+    + ", nullif(concat_ws(',', "
+    + ", ".join(f"CASE WHEN eo_{c} AND el_{c} AND o_{c} IS DISTINCT FROM l_{c} THEN '{c}' END" for c in _DIFF_COLS)
+    + "), '') AS conflicts FROM j"
+)
+
+
 def filter_by_value_lists(spark: SparkSession, root: str) -> DataFrame:
     """Ledger rows whose status is 'open' or 'held'; the empty code selection filters nothing."""
     return compare.filter_in(read_table(spark, root, "ledger_base"), {"status": ["open", "held"], "code": []})

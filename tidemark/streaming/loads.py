@@ -69,6 +69,13 @@ class KeyedRows:
             # Keys may be null, which equals null here.
             same = [F.col(f"rows.{k}").eqNullSafe(F.col(f"keys.{k}")) for k in self.key]
             rows = rows.alias("rows").join(of.select(self.key).distinct().alias("keys"), same, "left_semi")
+        return self._merge(rows)
+
+    def now(self) -> DataFrame:
+        """One row per key with all that was kept so far."""
+        return self._merge(self.spark.read.schema(self.schema).parquet(f"{self.path}/batch=*"))
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(self.key).agg(*[how.alias(c) for c, how in self.merged.items()])
 
     def keep(self, batch: int, rows: DataFrame) -> None:
