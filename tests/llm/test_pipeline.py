@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
+from tidemark.llm import tokenizers
 from tidemark.session import run_folder
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, key string, row long, kept boolean, _at int"
@@ -76,10 +78,15 @@ def test_secrets_are_masked_in_place(spark, root):
 
 def test_whole_run(spark, root):
     folders = {n: run_folder(spark, "test_pipeline_run") for n in ("some", "none")}
-    rows = [(1, prose(1)), (2, prose(1)), (None, prose(2)), (3, f"{prose(3)} {ITEM}"), (4, None)]
+    # One text holds a made-up credential.
+    rows = [(1, prose(1)), (2, prose(1)), (None, f"password=abcdefgh1 {prose(2)}"), (3, f"{prose(3)} {ITEM}"), (4, None)]
     for name, at in folders.items():
         table(spark, rows if name == "some" else []).write.parquet(f"{at}/documents.parquet")
         spark.read.parquet(f"{root}/benchmark.parquet").write.parquet(f"{at}/benchmark.parquet")
     packed = corpus_pipeline.run(spark, folders["some"]).collect()
     assert sorted((r.doc_id for r in packed), key=str) == [1, None]
+    # The sequences hold the tokens of the masked texts, also of those without an id.
+    library = tokenizers.library_tokenizer(tokenizers.tokenizer_file("word_bpe_49k.json"))
+    want = {(i, *library.encode(t, add_special_tokens=False).ids, 0) for i, t in ((1, prose(1)), (None, f"[secret] {prose(2)}"))}
+    assert {(r.doc_id, *np.frombuffer(r.ids, "<u4").tolist()) for r in packed} == want
     assert corpus_pipeline.run(spark, folders["none"]).count() == 0

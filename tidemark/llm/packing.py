@@ -95,11 +95,11 @@ def packing_plan(lengths: Mapping[int, int], capacity: int = CAPACITY) -> list[R
 
 
 def pieces(
-    docs: DataFrame, id_col: str, text_col: str, tokenizer: str, capacity: int = CAPACITY, end: int = END
+    docs: DataFrame, id_col: str, text_col: str, tokenizer: str, capacity: int = CAPACITY, end: int = END, with_ids: bool = False
 ) -> DataFrame:
     """Every document as pieces of at most ``capacity`` tokens, ranked by length within a task.
 
-    ``rank`` counts the pieces of equal length of one task, which ``task`` names.
+    ``ids`` are null unless asked for. ``rank`` counts the pieces of equal length of one task, which ``task`` names.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,15 +113,15 @@ def pieces(
                 for k, at in enumerate(range(0, len(ids), 4 * capacity)):
                     piece = ids[at : at + 4 * capacity]
                     n = len(piece) // 4
-                    rows.append((doc, k, at // 4, n, zlib.crc32(piece), task, seen[n]))
+                    rows.append((doc, k, at // 4, n, zlib.crc32(piece), task, seen[n], piece if with_ids else None))
                     seen[n] += 1
-            yield pa.RecordBatch.from_pandas(pd.DataFrame(rows, columns=names).astype(kinds), preserve_index=False)
+            yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)], names)
 
-    names = ["doc_id", "piece", "start", "length", "ids_crc32", "task", "rank"]
-    kinds = dict.fromkeys(names, "int64") | {"doc_id": "Int64", "piece": "int32"}
+    names = ["doc_id", "piece", "start", "length", "ids_crc32", "task", "rank", "ids"]
+    kinds = [pa.int64(), pa.int32(), *[pa.int64()] * 5, pa.binary()]
     source = docs.select(F.spark_partition_id().cast("long").alias("task"), F.col(id_col).cast("long"), F.col(text_col).cast("string"))
     return source.mapInArrow(
-        cut, "doc_id long, piece int, start long, length long, ids_crc32 long, task long, rank long"
+        cut, "doc_id long, piece int, start long, length long, ids_crc32 long, task long, rank long, ids binary"
     )
 
 
@@ -132,15 +132,21 @@ def best_fit_packing(
     tokenizer: str | None = None,
     capacity: int = CAPACITY,
     end: int = END,
+    with_ids: bool = False,
 ) -> DataFrame:
     """Where each piece of each document lies in the packed sequences.
 
+    With ``with_ids``, each piece carries its token ids as little-endian unsigned 32-bit integers;
+    those of a sequence, joined by ``offset``, are what a model is trained on.
+
     A document is its token ids and the id ``end``; only documents over ``capacity`` are cut.
     Null and empty texts are the end id alone. Repeated rows are packed one by one. An empty
     table gives no pieces.
     """
     spark, at = docs.sparkSession, run_folder(docs.sparkSession, "packing")
-    pieces(docs, id_col, text_col, tokenizer or tokenizer_file("word_bpe_49k.json"), capacity, end).write.parquet(at)
+    pieces(docs, id_col, text_col, tokenizer or tokenizer_file("word_bpe_49k.json"), capacity, end, with_ids).write.option(
+        "compression", "zstd"
+    ).parquet(at)
     cut = spark.read.parquet(at)
     by_task = cut.groupBy("length", "task").agg(F.count("*").alias("n"))
     counts = {r.length: r.n for r in by_task.groupBy("length").agg(F.sum("n").alias("n")).collect()}
@@ -159,6 +165,6 @@ def best_fit_packing(
             yield x.drop(columns=["first", "rank"])
 
     ranked = cut.join(first, ["length", "task"]).drop("task")
-    fields = {"doc_id": "long", "piece": "int", "start": "long", "length": "long", "ids_crc32": "long"}
+    fields = {"doc_id": "long", "piece": "int", "start": "long", "length": "long", "ids_crc32": "long"} | ({"ids": "binary"} if with_ids else {})
     out = ", ".join(f"{k} {v}" for k, v in (fields | {"sequence_id": "long", "offset": "long"}).items())
     return ranked.select(*fields, "first", "rank").mapInPandas(find, out)
