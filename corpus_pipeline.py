@@ -64,8 +64,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of each document in the training sequences."""
-    return best_fit_packing(docs)
+    """The training sequences: the token ids of each document or piece of one, and their place."""
+    return best_fit_packing(docs, with_ids=True)
 
 
 STAGES = [
