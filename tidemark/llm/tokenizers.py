@@ -85,8 +85,9 @@ class WordTable:
         work_out: Callable[[list[str]], list[Any]],
         entries: int = 1_000_000,
         join: Callable[[Iterable[Any]], Any] = b"".join,
+        part: int = PART,
     ):
-        self.work_out, self.entries, self.join = work_out, entries, join
+        self.work_out, self.entries, self.join, self.part = work_out, entries, join, part
         self.known: dict[str, Any] = {}
 
     def values(self, texts: Iterable[str | None]) -> Iterator[Any]:
@@ -95,7 +96,7 @@ class WordTable:
         for text in texts:
             part.append(text or "")
             size += len(part[-1])
-            if size >= PART:
+            if size >= self.part:
                 yield from self._part(part)
                 part, size = [], 0
         if part:
@@ -158,7 +159,12 @@ class LibraryEncoder:
         if self.lower:
             lines = lines.lower()
         if not lines.isascii():
-            lines = lines.encode().decode("latin-1").translate(self.bytes)
+            words = lines.split("\n")
+            odd = [k for k, w in enumerate(words) if not w.isascii()]
+            bytewise = "\n".join([words[k] for k in odd]).encode().decode("latin-1").translate(self.bytes)
+            for k, w in zip(odd, bytewise.split("\n"), strict=True):
+                words[k] = w
+            lines = "\n".join(words)
         return lines.replace(" ", self.blank).split("\n")
 
     def __call__(self, texts: list[str]) -> list[bytes]:
@@ -251,4 +257,4 @@ class RankedText:
 @cache
 def text_encoder(path: str) -> WordTable | RankedText:
     """Encoder of whole texts with the library's ids, shared by the tasks of one Python worker."""
-    return WordTable(LibraryEncoder(path)) if merge_ranks(path) is None else RankedText(path)
+    return WordTable(LibraryEncoder(path), part=4 * PART) if merge_ranks(path) is None else RankedText(path)
