@@ -5,11 +5,11 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows, duck
-from tidemark.plans import account_loads, accounts, devices, ledgers, members, payments, persons, streams
+from tidemark.plans import account_loads, account_versions, accounts, devices, ledgers, members, payments, persons, streams
 
 CASES = {
     name[: -len("_SQL")].lower(): (getattr(mod, name[: -len("_SQL")].lower()), getattr(mod, name))
-    for mod in (account_loads, accounts, devices, ledgers, members, payments, persons, streams)
+    for mod in (account_loads, account_versions, accounts, devices, ledgers, members, payments, persons, streams)
     for name in dir(mod)
     if name.endswith("_SQL") and not name.startswith("_") and hasattr(mod, name[: -len("_SQL")].lower())
 }

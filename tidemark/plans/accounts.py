@@ -522,6 +522,13 @@ FROM r
 """
 
 
+def kept_versions(commits: DataFrame) -> DataFrame:
+    """``_commit`` of the versions that stay readable: the newest ones and those of the newest tags."""
+    newest = history.snapshot_retention(commits, SNAPSHOTS_MIN, SNAPSHOTS_MAX, SNAPSHOT_AGE_SECONDS).where("keep")
+    tagged = history.tag_retention(history.auto_tags(commits, TAG_DELAY_SECONDS), TAGS_KEPT)
+    return newest.select("_commit").union(tagged.select("_commit")).distinct()
+
+
 def compact_history(spark: SparkSession, root: str) -> DataFrame:
     """Fold away expired versions; kept versions (retained snapshots and tags) read the same.
 
@@ -529,10 +536,7 @@ def compact_history(spark: SparkSession, root: str) -> DataFrame:
     """
     chg = changes(spark, root)
     commits = history.commit_list(chg)
-    kept_snaps = history.snapshot_retention(commits, SNAPSHOTS_MIN, SNAPSHOTS_MAX, SNAPSHOT_AGE_SECONDS).where("keep").select("_commit")
-    kept_tags = history.tag_retention(history.auto_tags(commits, TAG_DELAY_SECONDS), TAGS_KEPT).select("_commit")
-    kept = kept_snaps.union(kept_tags).distinct().withColumn("keep", F.lit(True))
-    marked = commits.join(kept, "_commit", "left")
+    marked = commits.join(kept_versions(commits).withColumn("keep", F.lit(True)), "_commit", "left")
     spans = history.span_ends(marked, F.coalesce(F.col("keep"), F.lit(False)))
     folded = history.fold_spans(chg, KEY, FEED_COLS, spans)
     out = run_folder(spark, "compact_history")

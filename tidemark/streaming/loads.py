@@ -13,6 +13,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidemark.streaming.runner import drain
 
@@ -55,21 +56,25 @@ class KeyedRows:
     ``fold`` others.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], merged: Mapping[str, Column], schema: str, fold: int = 16):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], merged: Mapping[str, Column], schema: str | StructType, fold: int = 16):
         self.spark, self.path, self.key, self.merged, self.schema, self.fold = spark, path, list(key), merged, schema, fold
 
-    def before(self, batch: int, of: DataFrame | None = None) -> DataFrame:
-        """One row per key with all that batches before ``batch`` brought; only keys in ``of``, if given."""
+    def before(self, batch: int, of: DataFrame | None = None, plus: DataFrame | None = None) -> DataFrame:
+        """One row per key with all that batches before ``batch`` brought, merged with the rows of ``plus``, if given.
+
+        With ``of``, only its keys are looked up.
+        """
         base = max(batch - 1, 0) // self.fold * self.fold
         paths = [f"{self.path}/upto={base}"] * bool(base) + [f"{self.path}/batch={n}" for n in range(base, batch)]
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(*paths)
+        if paths:
+            rows = self.spark.read.schema(self.schema).parquet(*paths)
+        else:
+            rows = self.spark.createDataFrame([], self.schema)
         if of is not None:
             # Keys may be null, which equals null here.
             same = [F.col(f"rows.{k}").eqNullSafe(F.col(f"keys.{k}")) for k in self.key]
             rows = rows.alias("rows").join(of.select(self.key).distinct().alias("keys"), same, "left_semi")
-        return self._merge(rows)
+        return self._merge(rows if plus is None else rows.unionByName(plus))
 
     def now(self) -> DataFrame:
         """One row per key with all that was kept so far."""
