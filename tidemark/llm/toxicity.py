@@ -27,6 +27,8 @@ WORD_ROWS, CHAR_ROWS = 1 << 15, 1 << 12
 #: Labelled documents of each class that are learned from, at most.
 SAMPLE = 2500
 EPOCHS, BATCH, RATE = 8, 128, 0.01
+#: Windows to learn from in all, at least: small samples are gone through more often, in smaller batches.
+LEARNED, SMALL_BATCH = 20_000, 32
 #: Words scored at once, and embedded at once.
 TOGETHER, BLOCK = 1 << 16, 1 << 14
 #: Letters of a word; longer ones are cut into several.
@@ -186,8 +188,8 @@ def train(texts: Sequence[str], labels: Sequence[int], seed: int = 7) -> Weights
     seen = np.zeros((2, n_words))
     for own, label in zip(inputs.texts, labels, strict=True):
         seen[int(label), np.unique(own)] += 1
-    size = np.bincount(y.astype(int), minlength=2)[:, None]
-    odds = np.diff(np.log((seen + 0.5) / (size + 1)), axis=0)[0]
+    of_class = np.bincount(y.astype(int), minlength=2)[:, None]
+    odds = np.diff(np.log((seen + 0.5) / (of_class + 1)), axis=0)[0]
     # A word has to be seen a few times to be typical of anything.
     odds *= seen.sum(axis=0) / (seen.sum(axis=0) + 3)
     np.put(w["words"][:, 0], inputs.word, odds)
@@ -202,7 +204,9 @@ def train(texts: Sequence[str], labels: Sequence[int], seed: int = 7) -> Weights
     gain = np.concatenate([[0], np.cumsum(np.where(odds[flat] > 1, odds[flat], 0))])
     looks = gain[np.minimum(begins[owner] + first + WINDOW, len(flat))] - gain[begins[owner] + first]
     count = 0
-    for epoch in range(EPOCHS):
+    size = min(max(len(texts) // 10, SMALL_BATCH), BATCH)
+    # An epoch has a window of each document and half as many others.
+    for epoch in range(max(EPOCHS, LEARNED * 2 // (3 * len(texts)))):
         if epoch and epoch % 3 == 0:
             vectors = embed(w, *inputs.rows(np.arange(n_words)))
             ready = np.concatenate([vectors @ w[f"in_{s}"] + w[f"bias_{s}"] for s in "fb"], axis=1)
@@ -211,8 +215,8 @@ def train(texts: Sequence[str], labels: Sequence[int], seed: int = 7) -> Weights
         worst = order[np.r_[True, owner[order][1:] != owner[order][:-1]]]
         any_ = rng.permutation(np.flatnonzero(y[owner] == 0))[: len(worst) // 2]
         chosen = rng.permutation(np.concatenate([worst, any_]))
-        for b in range(0, len(chosen), BATCH):
-            own = chosen[b : b + BATCH]
+        for b in range(0, len(chosen), size):
+            own = chosen[b : b + size]
             words = flat[begins[owner[own]] + first[own] + steps]
             live = first[own] + steps < np.maximum(ends[owner[own]], 1)
             numbers, place = np.unique(words, return_inverse=True)
