@@ -123,8 +123,8 @@ def format_chats(
 
     Turns are ordered by number, then role and content, so ties and repeated rows, which all stay,
     have a fixed order. ``parts_col`` names an array of typed parts (see ``PARTS``); without it
-    the text is the only part. A null text is an empty one and a null role has no name. Turns
-    without a conversation id form one conversation.
+    the text is the only part. A null text is an empty one and a null role has no name. Each
+    turn without a conversation id is a conversation of its own.
     """
     if parts_col:
         parts = F.coalesce(F.col(parts_col).cast(PARTS), F.array().cast(PARTS))
@@ -132,8 +132,9 @@ def format_chats(
         part = F.struct(F.lit("text").alias("kind"), F.col(text_col).cast("string").alias("text"))
         parts = F.array(part)
     turn = F.struct(F.col(turn_col).alias("turn"), F.col(role_col).alias("role"), parts.alias("parts"))
-    grouped = turns.select(F.col(conv_col).alias("conv_id"), turn.alias("t")).groupBy("conv_id")
-    grouped = grouped.agg(F.sort_array(F.collect_list("t")).alias("turns"))
+    rows = turns.select(F.col(conv_col).alias("conv_id"), turn.alias("t"))
+    grouped = rows.where("conv_id is not null").groupBy("conv_id").agg(F.sort_array(F.collect_list("t")).alias("turns"))
+    grouped = grouped.unionByName(rows.where("conv_id is null").select("conv_id", F.array("t").alias("turns")))
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
