@@ -11,7 +11,7 @@ from tidemark.operators import compare
 from tidemark.plans import accounts
 from tidemark.session import run_folder
 from tidemark.sources import cdc
-from tidemark.sources.tables import scan_many
+from tidemark.sources.tables import scan_csv, scan_many
 
 
 def test_alignment_reports_columns_of_the_data(spark):
@@ -52,3 +52,10 @@ def test_scalars(spark):
         scalars.choose("n", ["a"]).alias("only"),
     ).first()
     assert tuple(row) == ("20261005", datetime(2026, 10, 5, 7, 35), at, "n=3", "a")
+
+
+def test_csv_keeps_declared_types(spark):
+    path, schema = f"{run_folder(spark, 'test_csv')}/rows", "a bigint, b string, c double"
+    rows = [(1, "x,y", 0.5), (None, 'say "so"', None), (3, None, -1.0)]
+    spark.createDataFrame(rows, schema).write.csv(path)
+    assert {tuple(r) for r in scan_csv(spark, path, schema).collect()} == set(rows)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, duck, rows_of
 from tests.test_loads import files
-from tidemark.operators import merge
+from tidemark.operators import history, merge
 from tidemark.plans import account_versions, accounts
 from tidemark.session import run_folder
 from tidemark.streaming import versions
@@ -105,6 +105,8 @@ def test_tagged_versions(spark, odd, log):
     for c in sorted(commits):
         tags.setdefault((commits[c] - timedelta(minutes=10)).replace(minute=0, second=0, microsecond=0), c)
     a, b = (sorted(tags.values())[n - 1] for n in accounts.TAG_POSITIONS)
+    named = next(h for h, c in tags.items() if c == a) - timedelta(hours=1)
+    assert history.tag_commit(accounts.tags(spark, odd), f"{named:%Y-%m-%d %H}") == a
     for job, after, upto in ((accounts.version_as_of_tag, 0, a), (accounts.incremental_between_tags, a, b)):
         last = {r.account_id: r for r in log if after < r._commit <= upto}
         live = [r for r in last.values() if r.rowkind in ("+I", "+U")]

@@ -5,14 +5,14 @@ from __future__ import annotations
 import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators import layouts, merge
 from tidemark.operators.changes import valid_changes
 from tidemark.plans.members import LOADS
 from tidemark.session import run_folder
-from tidemark.sources.tables import read_table, table_path
+from tidemark.sources.tables import read_table, scan_parquet, table_path
 
 ACCOUNT_DDL = (
     "account_id BIGINT, _commit BIGINT, _seq BIGINT, holder STRING, gender STRING, dept STRING, city STRING, "
@@ -38,7 +38,7 @@ def setup_warehouse(spark: SparkSession, database: str, location: str) -> None:
 
 def catalog_setup_and_list(spark: SparkSession, root: str) -> DataFrame:
     """Set up the warehouse, load the current account state into it, and list databases,
-    tables, their properties and DDL as (object_type, name, detail) rows."""
+    tables, their properties and DDL as (object_type, name, detail) rows. The warehouse is dropped again."""
     database = f"tidemark_wh_{uuid.uuid4().hex[:8]}"
     setup_warehouse(spark, database, run_folder(spark, "warehouse"))
     setup_warehouse(spark, database, run_folder(spark, "warehouse"))  # a second run changes nothing
@@ -53,6 +53,7 @@ def catalog_setup_and_list(spark: SparkSession, root: str) -> DataFrame:
         rows.append(("table", name, json.dumps(props, sort_keys=True)))
         rows.append(("ddl", name, spark.sql(f"SHOW CREATE TABLE {name}").first()[0]))
         rows.append(("row_count", name, str(spark.table(name).count())))
+    spark.sql(f"DROP DATABASE {database} CASCADE")  # made above, under a name of its own
     return spark.createDataFrame(rows, "object_type string, name string, detail string")
 
 
@@ -75,21 +76,34 @@ def file_inventory(spark: SparkSession, root: str) -> DataFrame:
     return inventory(layouts.read_partitioned(spark, path, PERSON_FEED).select("id", "dt", "_metadata"), "dt", "id")
 
 
+def store_load(df: DataFrame, table: str, load: int, source: str) -> None:
+    """Store one load of a table whose columns may change, and log its schema and row count beside it."""
+    stored = Observation()
+    df.observe(stored, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(f"{table}/rows/load={load}")
+    # Neither the order of columns nor whether they may be null makes a new version.
+    columns = json.dumps(sorted((f.name, f.dataType.simpleString()) for f in df.schema))
+    entry = [(source, df.schema.json(), columns, len(df.columns), stored.get["rows"])]
+    log = df.sparkSession.createDataFrame(entry, LOGGED)
+    log.coalesce(1).write.mode("overwrite").parquet(f"{table}/schemas/load={load}")
+
+
+LOGGED = "source string, schema_json string, columns string, n_columns int, rows bigint"
+
+
+def schema_versions(spark: SparkSession, table: str) -> DataFrame:
+    """The loads of ``table`` that changed its column set or types, read from the log alone."""
+    log = spark.read.schema(f"{LOGGED}, load bigint").parquet(f"{table}/schemas")
+    w = Window.orderBy("load")  # one row per load
+    changed = log.withColumn("prev", F.lag("columns").over(w)).where(~F.col("columns").eqNullSafe(F.col("prev")))
+    return changed.select(
+        F.row_number().over(w).cast("bigint").alias("schema_id"), "load", "source", "n_columns", "schema_json", "rows"
+    )
+
+
 def schema_history(spark: SparkSession, root: str) -> DataFrame:
     """Schema versions of the member table over its loads: one row per load whose
     column set or types changed."""
-    logged = []
+    table = run_folder(spark, "schema_history")
     for n, name in enumerate(LOADS, start=1):
-        df = spark.read.parquet(table_path(root, name))
-        # Neither the order of columns nor whether they may be null makes a new version.
-        columns = json.dumps(sorted((f.name, f.dataType.simpleString()) for f in df.schema))
-        logged.append((n, name, df.schema.json(), columns, len(df.columns), df.count()))
-    fields = "load bigint, source string, schema_json string, columns string, n_columns int, rows bigint"
-    log = spark.createDataFrame(logged, fields)
-    w = Window.orderBy("load")
-    changed = log.withColumn("prev", F.lag("columns").over(w)).where(
-        F.col("prev").isNull() | (F.col("prev") != F.col("columns"))
-    )
-    return changed.select(
-        F.row_number().over(w).cast("bigint").alias("schema_id"), "load", "source", "n_columns", "schema_json", "rows"
-    )
+        store_load(scan_parquet(spark, table_path(root, name)), table, n, name)
+    return schema_versions(spark, table)

@@ -18,6 +18,12 @@ def _feed(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "person_feed")
 
 
+def _stored(spark: SparkSession, table: str, path: str) -> DataFrame:
+    """The rows of a run's bucketed table. The table leaves the catalog; its files stay."""
+    spark.sql(f"DROP TABLE {table}")
+    return layouts.read_partitioned(spark, path, PERSON_FEED)
+
+
 def append_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Append all records, repeats included, to a keyless table partitioned by day string."""
     path = run_folder(spark, "append_by_day")
@@ -34,7 +40,7 @@ def append_bucketed_queue(spark: SparkSession, root: str) -> DataFrame:
     path = run_folder(spark, "append_bucketed_queue")
     table = layouts.unique_table("person_queue")
     layouts.append_bucketed(_feed(spark, root), table, path, 5, "id", sort="feed_id")
-    return spark.table(table).select(*COLS)
+    return _stored(spark, table, path)
 
 
 APPEND_BUCKETED_QUEUE_SQL = ALL_PERSONS_SQL
@@ -55,7 +61,7 @@ def upsert_fixed_buckets(spark: SparkSession, root: str) -> DataFrame:
     path = run_folder(spark, "upsert_fixed_buckets")
     table = layouts.unique_table("person_fixed")
     layouts.upsert_fixed_buckets(_feed(spark, root), table, path, ["id", "dt"], ["dt"], 2, "id", "feed_id")
-    return spark.table(table).select(*COLS)
+    return _stored(spark, table, path)
 
 
 _LATEST_SQL = """
@@ -71,7 +77,7 @@ def upsert_dynamic_buckets(spark: SparkSession, root: str) -> DataFrame:
     path = run_folder(spark, "upsert_dynamic_buckets")
     table = layouts.unique_table("person_dynamic")
     layouts.upsert_dynamic_buckets(_feed(spark, root), table, path, ["id", "dt"], "feed_id", initial=4)
-    return spark.table(table).select(*COLS)
+    return _stored(spark, table, path)
 
 
 UPSERT_DYNAMIC_BUCKETS_SQL = UPSERT_FIXED_BUCKETS_SQL

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -118,7 +119,8 @@ def prefix_with_timers(lines: DataFrame, key: str, value: str, timer_at_ms: int
     timer at the absolute instant ``timer_at_ms``; when it fires, emit the timer message.
 
     Registering again after the timer fired arms it again, so every batch of values
-    for a key is followed by one timer message.
+    for a key is followed by one timer message. Values are emitted where they are read; only
+    the keys of each Arrow batch, once each, move to their timers.
     """
     from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
@@ -126,14 +128,13 @@ def prefix_with_timers(lines: DataFrame, key: str, value: str, timer_at_ms: int
         [T.StructField("__k", T.StringType()), T.StructField("kind", T.StringType()), T.StructField("output", T.StringType())]
     )
 
-    class Prefixer(StatefulProcessor):
+    class Timers(StatefulProcessor):
         def init(self, handle: StatefulProcessorHandle) -> None:
             self.handle = handle
 
         def handleInputRows(self, key, rows, timerValues):
             self.handle.registerTimer(timer_at_ms)
-            for pdf in rows:
-                yield pd.DataFrame({"__k": key[0], "kind": "value", "output": pdf["prefixed"]})
+            yield pd.DataFrame({"__k": [], "kind": [], "output": []}, dtype=str)
 
         def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
             fired = expiredTimerInfo.getExpiryTimeInMs()
@@ -142,10 +143,16 @@ def prefix_with_timers(lines: DataFrame, key: str, value: str, timer_at_ms: int
         def close(self) -> None:
             pass
 
-    prepared = lines.select(F.col(key), prefix_value(value).alias("prefixed"))
-    return prepared.groupBy(key).transformWithStateInPandas(
-        statefulProcessor=Prefixer(), outputStructType=out_schema, outputMode="Append", timeMode="ProcessingTime"
-    ).withColumnRenamed("__k", key)
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            yield pa.RecordBatch.from_arrays([b.column(0).unique()], [key])
+
+    keys = lines.select(key)
+    timers = keys.mapInArrow(distinct, keys.schema).groupBy(key).transformWithStateInPandas(
+        statefulProcessor=Timers(), outputStructType=out_schema, outputMode="Append", timeMode="ProcessingTime"
+    )
+    values = lines.select(key, F.lit("value").alias("kind"), prefix_value(value).alias("output"))
+    return values.union(timers)
 
 
 # ------------------------------------------------------------------ running-sum feed
